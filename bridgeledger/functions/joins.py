@@ -1,0 +1,20 @@
+"""Join helpers: size-checked broadcast of dimensions and forward as-of matching."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest dimension (rows) that is shipped whole to every task.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def dimension(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark a small lookup table for broadcast, after checking how big it is.
+
+    Product terms and message templates are tiny, fixed catalogues.  Their row
+    count is checked (a cheap job over a small scan); above ``max_rows`` the
+    table is returned unmarked and the planner shuffles it like any other side.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -1,0 +1,18 @@
+from datetime import date
+
+import pytest
+
+from bridgeledger.operators import reference_sql as ref
+from bridgeledger.plans import queries
+from bridgeledger.plans.book import DEFAULT_AS_OF
+from tests.compare import assert_same, duck_result
+
+
+@pytest.mark.parametrize("name,key", [
+    ("validate_requests", ["request_id"]),
+    ("quote_cost", ["request_id"]),
+])
+def test_matches_reference_sql(spark, book_medium, name, key):
+    df = getattr(queries, name)(spark, book_medium)
+    expected = duck_result(book_medium, ref.render(getattr(ref, name.upper()), DEFAULT_AS_OF))
+    assert_same(df, expected, key)
