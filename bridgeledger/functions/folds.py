@@ -1,0 +1,63 @@
+"""Greedy ordered folds computed as a bounded number of parallel rounds.
+
+Some rules decide each row from the rows *accepted* before it (a throttle, a usage
+limit), so a running window over all earlier rows gives wrong answers and the
+natural implementation is a sequential fold per key.  Instead of handing each
+key's whole history to one task, the fold is run as rounds: each round finds, for
+every key still moving, the next accepted row with a ``min`` aggregate (partial,
+so a hot key is reduced in every task before the shuffle).  The number of rounds
+is the largest number of rows any key accepts, which the rule bounds (a cap, or a
+limit per rolling window over a bounded history).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+
+def checkpoint_dir(df: DataFrame) -> str | None:
+    """Shared checkpoint folder of the session: set on the context or named in
+    ``spark.checkpoint.dir``; None when neither is set."""
+    spark = df.sparkSession
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        return None
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+        return configured
+    return None
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage: a reliable checkpoint in the session's
+    shared checkpoint folder, or a cached copy when no folder is configured."""
+    if checkpoint_dir(df):
+        return df.checkpoint(eager=True)
+    cached = df.cache()
+    cached.count()
+    return cached
+
+
+def run_rounds(first: DataFrame, step: Callable[[DataFrame], DataFrame],
+               max_rounds: int | None = None) -> list[DataFrame]:
+    """Run ``step`` from ``first`` until a round picks nothing.
+
+    ``first`` and each step's result hold one row per key that advanced in that
+    round; ``step`` maps the previous round's rows to the next round's.  Returns the
+    materialised rows of every round.
+    """
+    rounds = []
+    current = materialize(first)
+    while current.take(1):
+        rounds.append(current)
+        if max_rounds is not None and len(rounds) >= max_rounds:
+            break
+        current = materialize(step(current))
+    return rounds

@@ -124,3 +124,232 @@ CLEAN_DEBIT_ORDERS = f"""
 WITH {DEBITS_CTE}
 SELECT * FROM debit_clean
 """
+
+# --- activation -------------------------------------------------------------
+
+_DECISION = """CASE WHEN NOT terms_accepted THEN 'no_consent'
+                 WHEN activations_used >= activations_limit THEN 'usage_limit'
+                 ELSE 'activated' END"""
+
+ACTIVATION_DECISION = f"""
+WITH {ACCOUNTS_CTE}, {VALID_CTE}
+SELECT request_id, account_id, {_DECISION} AS decision FROM checked WHERE status = 'ok'
+"""
+
+_QUOTED_CTE = f"""
+quoted AS (
+  SELECT *, {quote_sql('amount', 'days', '{as_of}')} FROM checked WHERE status = 'ok'
+)"""
+
+ACTIVATION_RECEIPT = f"""
+WITH {ACCOUNTS_CTE}, {VALID_CTE}, {_QUOTED_CTE}
+SELECT request_id, account_id, CAST(current_balance + amount AS DECIMAL(18,2)) AS new_balance,
+       CAST(activations_used + 1 AS INTEGER) AS new_activations_used, inflow_date AS repay_date,
+       total AS repay_total, escalation_date
+FROM quoted WHERE {_DECISION} = 'activated'
+"""
+
+AUTO_REPAY_INSTRUCTION = f"""
+WITH {ACCOUNTS_CTE}, {VALID_CTE}, {_QUOTED_CTE}
+SELECT request_id, account_id, inflow_date AS debit_date, total AS debit_amount
+FROM quoted WHERE {_DECISION} = 'activated'
+"""
+
+USAGE_COUNT = f"""
+WITH {ACCOUNTS_CTE}
+SELECT a.account_id, count(l.loan_id) AS used,
+       greatest(0, t.activations_limit - count(l.loan_id)) AS remaining
+FROM accounts a JOIN product_terms t ON t.product_id = a.product_id
+LEFT JOIN bridging_loans l ON l.account_id = a.account_id
+  AND date_diff('day', l.start_date, {{as_of}}) >= 0
+  AND date_diff('day', l.start_date, {{as_of}}) < t.usage_window_days
+GROUP BY a.account_id, t.activations_limit
+"""
+
+LOAN_LIMIT_AUDIT = """
+SELECT l.loan_id, l.account_id, l.start_date, count(*) AS prior_loans
+FROM bridging_loans l
+JOIN product_terms t ON t.product_id = l.product_id
+JOIN bridging_loans o ON o.account_id = l.account_id
+  AND (o.start_date < l.start_date OR (o.start_date = l.start_date AND o.loan_id < l.loan_id))
+  AND date_diff('day', o.start_date, l.start_date) < t.usage_window_days
+GROUP BY l.loan_id, l.account_id, l.start_date, t.activations_limit
+HAVING count(*) >= t.activations_limit
+"""
+
+# --- cash flow ----------------------------------------------------------------
+
+UPCOMING_CTE = """
+upcoming AS (
+  SELECT d.debit_id, d.account_id, d.recipient, d.payee_key, d.amount, d.due_date,
+         a.inflow_date, a.current_balance, a.predicted_inflow
+  FROM debits d JOIN accounts a ON a.account_id = d.account_id
+  WHERE a.inflow_date IS NOT NULL AND d.due_date >= {as_of} AND d.due_date < a.inflow_date
+),
+projected AS (
+  SELECT *, CAST(current_balance - sum(amount) OVER (PARTITION BY account_id ORDER BY due_date, debit_id
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(18,2)) AS balance_after
+  FROM upcoming
+),
+shortfalls AS (
+  SELECT account_id, count(*) AS debit_count, CAST(sum(amount) AS DECIMAL(18,2)) AS due_total,
+         any_value(current_balance) AS current_balance,
+         CAST(CASE WHEN any_value(current_balance) IS NULL THEN NULL
+                   ELSE greatest(0, sum(amount) - any_value(current_balance)) END AS DECIMAL(18,2)) AS shortfall
+  FROM upcoming GROUP BY account_id
+)"""
+
+_CASHFLOW_WITH = f"WITH {ACCOUNTS_CTE}, {DEBITS_CTE}, {UPCOMING_CTE}"
+
+UPCOMING_DEBITS = f"""
+{_CASHFLOW_WITH}
+SELECT debit_id, account_id, recipient, amount, due_date, inflow_date,
+       'Upcoming debit order' AS flagged_reason
+FROM upcoming
+"""
+
+PREDICTED_SHORTFALL = f"""
+{_CASHFLOW_WITH}
+SELECT * FROM shortfalls
+"""
+
+PROJECTED_BALANCE = f"""
+{_CASHFLOW_WITH}
+SELECT debit_id, account_id, due_date, amount, balance_after FROM projected
+"""
+
+RESCHEDULE_SUGGESTIONS = f"""
+{_CASHFLOW_WITH}
+SELECT debit_id, account_id, recipient, due_date, balance_after, CAST(inflow_date + 1 AS DATE) AS proposed_date
+FROM projected WHERE balance_after < 0
+"""
+
+PAYEE_SHORTFALL_SUMMARY = f"""
+{_CASHFLOW_WITH}
+SELECT payee_key, count(*) AS debits, count(DISTINCT account_id) AS accounts,
+       CAST(sum(amount) AS DECIMAL(18,2)) AS total_amount,
+       count(*) FILTER (WHERE balance_after < 0) AS at_risk
+FROM projected GROUP BY payee_key
+"""
+
+_OFFERS_CTE = f"""
+offer_base AS (
+  SELECT s.account_id, s.shortfall, a.inflow_date, a.predicted_inflow, a.buffer_limit,
+         a.activations_used, t.interest_rate, t.standard_rate, t.grace_days,
+         t.activation_fee_standard, t.activations_limit,
+         CAST(greatest(t.min_amount, ceil(s.shortfall / t.amount_step) * t.amount_step) AS DECIMAL(18,2)) AS offer_amount,
+         CAST(least(t.max_days, greatest(t.min_days, date_diff('day', {{as_of}}, a.inflow_date))) AS INTEGER) AS offer_days
+  FROM shortfalls s JOIN accounts a ON a.account_id = s.account_id
+  JOIN product_terms t ON t.product_id = a.product_id
+  WHERE s.shortfall > 0
+),
+offer_priced AS (
+  SELECT *, {quote_sql('offer_amount', 'offer_days', '{as_of}')} FROM offer_base
+),
+offers AS (
+  SELECT account_id, shortfall, offer_amount, offer_days, scenario, total,
+         CASE WHEN activations_used >= activations_limit THEN 'usage_limit'
+              WHEN offer_amount > buffer_limit THEN 'over_limit'
+              WHEN predicted_inflow IS NULL OR predicted_inflow < total THEN 'inflow_too_small'
+              ELSE 'approved' END AS status
+  FROM offer_priced
+)"""
+
+PREAPPROVED_OFFERS = f"""
+{_CASHFLOW_WITH}, {_OFFERS_CTE}
+SELECT * FROM offers
+"""
+
+DAILY_SHORTFALL_OFFERS = f"""
+{_CASHFLOW_WITH}, {_OFFERS_CTE},
+pinned AS (
+  SELECT account_id, debit_id, recipient, amount AS debit_amount, due_date FROM upcoming
+  QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY due_date, debit_id) = 1
+)
+SELECT o.account_id, p.debit_id, p.recipient, p.debit_amount, p.due_date, o.shortfall,
+       o.offer_amount, o.offer_days, o.total, o.status
+FROM offers o JOIN pinned p ON p.account_id = o.account_id
+"""
+
+CASHFLOW_CALENDAR = f"""
+WITH {ACCOUNTS_CTE}, {DEBITS_CTE},
+cal AS (
+  SELECT a.account_id, a.current_balance, a.inflow_date, a.predicted_inflow,
+         CAST({{as_of}} + CAST(r.k AS INTEGER) AS DATE) AS day
+  FROM accounts a CROSS JOIN range(30) r(k) WHERE a.current_balance IS NOT NULL
+),
+due AS (SELECT account_id, due_date AS day, sum(amount) AS debits_due FROM debits GROUP BY 1, 2),
+flows AS (
+  SELECT c.account_id, c.day, c.current_balance,
+         CAST(coalesce(d.debits_due, 0) AS DECIMAL(18,2)) AS debits_due,
+         CAST(CASE WHEN c.day = c.inflow_date AND c.predicted_inflow IS NOT NULL THEN c.predicted_inflow ELSE 0 END
+              AS DECIMAL(18,2)) AS inflow
+  FROM cal c LEFT JOIN due d ON d.account_id = c.account_id AND d.day = c.day
+)
+SELECT account_id, day, debits_due, inflow,
+       CAST(current_balance + sum(inflow - debits_due) OVER w AS DECIMAL(18,2)) AS closing_balance,
+       current_balance + sum(inflow - debits_due) OVER w < 0 AS short
+FROM flows WINDOW w AS (PARTITION BY account_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+INCOME_DAYS_CTE = """
+income_days AS (
+  SELECT account_id, value_date, sum(amount) AS day_amount FROM transactions
+  WHERE category = 'income' AND value_date <= {as_of} GROUP BY 1, 2
+)"""
+
+PREDICT_INFLOW = f"""
+WITH {TRANSACTIONS_CTE}, {INCOME_DAYS_CTE},
+amounts AS (
+  SELECT account_id, day_amount, count(*) OVER (PARTITION BY account_id) AS n,
+         row_number() OVER (PARTITION BY account_id ORDER BY day_amount) AS rn,
+         max(value_date) OVER (PARTITION BY account_id) AS last_income_date
+  FROM income_days
+),
+gaps AS (
+  SELECT account_id, date_diff('day', lag(value_date) OVER (PARTITION BY account_id ORDER BY value_date),
+                               value_date) AS gap
+  FROM income_days
+),
+gap_ranked AS (
+  SELECT account_id, gap, count(*) OVER (PARTITION BY account_id) AS m,
+         row_number() OVER (PARTITION BY account_id ORDER BY gap) AS rn
+  FROM gaps WHERE gap IS NOT NULL
+),
+base AS (
+  SELECT a.account_id, a.n, a.last_income_date, a.day_amount, g.gap AS period
+  FROM amounts a JOIN gap_ranked g ON g.account_id = a.account_id AND g.rn = CAST(ceil(g.m / 2.0) AS BIGINT)
+  WHERE a.n >= 2 AND a.rn = CAST(ceil(a.n / 2.0) AS BIGINT)
+)
+SELECT account_id, CAST(n AS INTEGER) AS income_days, last_income_date,
+       CAST(CASE WHEN period BETWEEN 28 AND 31 THEN NULL ELSE period END AS INTEGER) AS period_days,
+       period BETWEEN 28 AND 31 AS period_is_month,
+       CASE WHEN period BETWEEN 28 AND 31 THEN
+              (SELECT min(CAST(last_income_date + to_months(CAST(k AS INTEGER)) AS DATE)) FROM range(1, 600) r(k)
+               WHERE CAST(last_income_date + to_months(CAST(k AS INTEGER)) AS DATE) > {{as_of}})
+            ELSE
+              (SELECT min(CAST(last_income_date + CAST(k * period AS INTEGER) AS DATE)) FROM range(1, 4000) r(k)
+               WHERE CAST(last_income_date + CAST(k * period AS INTEGER) AS DATE) > {{as_of}})
+       END AS next_inflow_date,
+       CAST(day_amount AS DECIMAL(18,2)) AS next_inflow_amount
+FROM base
+"""
+
+INFLOW_FORECAST_ACCURACY = f"""
+WITH {TRANSACTIONS_CTE}, {INCOME_DAYS_CTE},
+snaps AS (
+  SELECT DISTINCT account_id, snapshot_ts, inflow_date, predicted_inflow FROM account_snapshots
+  WHERE inflow_date IS NOT NULL AND predicted_inflow IS NOT NULL AND inflow_date <= {{as_of}}
+),
+matched AS (
+  SELECT s.*, (SELECT min(d.value_date) FROM income_days d
+               WHERE d.account_id = s.account_id
+                 AND d.value_date >= CAST(timezone('UTC', s.snapshot_ts) AS DATE)) AS actual_date
+  FROM snaps s
+)
+SELECT m.account_id, m.snapshot_ts, m.inflow_date, m.predicted_inflow, m.actual_date,
+       CAST(d.day_amount AS DECIMAL(18,2)) AS actual_amount,
+       CAST(date_diff('day', m.inflow_date, m.actual_date) AS INTEGER) AS day_error,
+       CAST(d.day_amount - m.predicted_inflow AS DECIMAL(18,2)) AS amount_error
+FROM matched m LEFT JOIN income_days d ON d.account_id = m.account_id AND d.value_date = m.actual_date
+"""

@@ -11,8 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bridgeledger.operators import accounts as acc
-from bridgeledger.operators import pricing
+from bridgeledger.operators import activation, cashflow, pricing
 from bridgeledger.plans.book import DEFAULT_AS_OF, Book
 
 
@@ -82,3 +81,100 @@ def repayment_calendar(spark: SparkSession, folder: str, as_of: date = DEFAULT_A
 def amount_options(spark: SparkSession, folder: str) -> DataFrame:
     """Four suggested bridge amounts per scheduled debit."""
     return pricing.amount_options(Book(spark, folder).debits)
+
+
+def activation_decision(spark: SparkSession, folder: str) -> DataFrame:
+    """Decision of each valid request: no consent, usage limit or activated."""
+    b = Book(spark, folder)
+    return activation.activation_decision(b.requests, b.accounts, b.terms)
+
+
+def activation_receipt(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Receipt of each activated request."""
+    b = Book(spark, folder, as_of)
+    return activation.activation_receipt(b.requests, b.accounts, b.terms, b.as_of)
+
+
+def auto_repay_instruction(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Automatic repayment debit of each activated request."""
+    b = Book(spark, folder, as_of)
+    return activation.auto_repay_instruction(
+        activation.activation_receipt(b.requests, b.accounts, b.terms, b.as_of))
+
+
+def usage_count(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Bridges used in the usage window and bridges remaining, per account."""
+    b = Book(spark, folder, as_of)
+    return activation.usage_count(b.loans, b.accounts, b.terms, b.as_of)
+
+
+def enforce_usage_limit(spark: SparkSession, folder: str) -> DataFrame:
+    """Activation attempts replayed under the rolling usage limit."""
+    b = Book(spark, folder)
+    return activation.enforce_usage_limit(b.feed("activation_attempts"), b.accounts, b.terms)
+
+
+def loan_limit_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans taken beyond the usage allowance."""
+    b = Book(spark, folder)
+    return activation.loan_limit_audit(b.loans, b.terms)
+
+
+def upcoming_debits(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Debits due before each account's next inflow."""
+    b = Book(spark, folder, as_of)
+    return cashflow.upcoming_debits(b.debits, b.accounts, b.as_of)
+
+
+def predicted_shortfall(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Shortfall of the balance against debits due before the inflow."""
+    b = Book(spark, folder, as_of)
+    return cashflow.predicted_shortfall(b.debits, b.accounts, b.as_of)
+
+
+def projected_balance(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Balance after each upcoming debit."""
+    b = Book(spark, folder, as_of)
+    return cashflow.projected_balance(b.debits, b.accounts, b.as_of)
+
+
+def reschedule_suggestions(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Debits that would overdraw, with a date after the inflow."""
+    b = Book(spark, folder, as_of)
+    return cashflow.reschedule_suggestions(b.debits, b.accounts, b.as_of)
+
+
+def payee_shortfall_summary(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Upcoming debits and overdrawing debits per payee."""
+    b = Book(spark, folder, as_of)
+    return cashflow.payee_shortfall_summary(b.debits, b.accounts, b.as_of)
+
+
+def preapproved_offers(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Pre-approved priced bridge, or the reason not, per account with a shortfall."""
+    b = Book(spark, folder, as_of)
+    return cashflow.preapproved_offers(b.debits, b.accounts, b.terms, b.as_of)
+
+
+def daily_shortfall_offers(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Offers with the pinned first uncovered debit, per account with a shortfall."""
+    b = Book(spark, folder, as_of)
+    return cashflow.shortfall_offers(b.debits, b.accounts, b.terms, b.as_of)
+
+
+def cashflow_calendar(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Projected closing balance per account for the next 30 days."""
+    b = Book(spark, folder, as_of)
+    return cashflow.cashflow_calendar(b.debits, b.accounts, b.as_of)
+
+
+def predict_inflow(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Forecast date and amount of each account's next income."""
+    b = Book(spark, folder, as_of)
+    return cashflow.predict_inflow(b.transactions, b.as_of)
+
+
+def inflow_forecast_accuracy(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Inflow forecasts of the feed against the income that arrived."""
+    b = Book(spark, folder, as_of)
+    return cashflow.inflow_forecast_accuracy(b.feed("account_snapshots"), b.transactions, b.as_of)
