@@ -353,3 +353,75 @@ SELECT m.account_id, m.snapshot_ts, m.inflow_date, m.predicted_inflow, m.actual_
        CAST(d.day_amount - m.predicted_inflow AS DECIMAL(18,2)) AS amount_error
 FROM matched m LEFT JOIN income_days d ON d.account_id = m.account_id AND d.value_date = m.actual_date
 """
+
+# --- spending insights and simple alerts --------------------------------------
+
+SPEND_CTE = f"""{TRANSACTIONS_CTE},
+spend AS (
+  SELECT *, -amount AS size, date_trunc('month', value_date)::DATE AS month
+  FROM transactions WHERE amount < 0 AND category IS NOT NULL AND category <> 'savings'
+)"""
+
+LOW_BALANCE_ALERTS = f"""
+WITH {ACCOUNTS_CTE}
+SELECT account_id, current_balance FROM accounts WHERE current_balance < 500
+"""
+
+SPEND_VS_LAST_MONTH = f"""
+WITH {SPEND_CTE},
+m AS (SELECT account_id, category, month, CAST(sum(size) AS DECIMAL(18,2)) AS spend
+      FROM spend GROUP BY ALL)
+SELECT a.account_id, a.category, a.month, a.spend,
+       CAST(coalesce(b.spend, 0) AS DECIMAL(18,2)) AS previous_spend,
+       CAST(a.spend - coalesce(b.spend, 0) AS DECIMAL(18,2)) AS change
+FROM m a LEFT JOIN m b
+  ON a.account_id = b.account_id AND a.category = b.category
+ AND b.month = CAST(a.month - INTERVAL 1 MONTH AS DATE)
+"""
+
+ROUNDUP_SAVINGS = f"""
+WITH {SPEND_CTE}
+SELECT account_id, month, count(*) AS purchases,
+       CAST(sum(ceil(size / 5) * 5 - size) AS DECIMAL(18,2)) AS roundup
+FROM spend GROUP BY ALL
+"""
+
+SAVINGS_MILESTONES = f"""
+WITH {TRANSACTIONS_CTE},
+s AS (
+  SELECT account_id, txn_id, posted_at, date_trunc('quarter', value_date)::DATE AS quarter_start,
+         sum(-amount) OVER (PARTITION BY account_id, date_trunc('quarter', value_date)
+                            ORDER BY posted_at, txn_id ROWS UNBOUNDED PRECEDING) AS saved
+  FROM transactions WHERE category = 'savings' AND amount < 0
+)
+SELECT account_id, quarter_start, txn_id, posted_at, CAST(saved AS DECIMAL(18,2)) AS saved
+FROM s WHERE saved >= 5000
+QUALIFY row_number() OVER (PARTITION BY account_id, quarter_start ORDER BY posted_at, txn_id) = 1
+"""
+
+LOW_PREPAID_REMINDERS = """
+SELECT meter_id, account_id, reading_id, read_at, units
+FROM meter_readings WHERE units IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY meter_id ORDER BY read_at DESC, reading_id DESC) = 1
+   AND units < 50
+"""
+
+MERCHANT_SPEND_MONTHLY = f"""
+WITH {SPEND_CTE}
+SELECT lower(merchant) AS merchant, month, count(*) AS purchases,
+       count(DISTINCT account_id) AS accounts, CAST(sum(size) AS DECIMAL(18,2)) AS spend
+FROM spend GROUP BY ALL
+"""
+
+NEW_LOGINS = f"""
+WITH l AS (
+  SELECT login_id, account_id, login_at, device, lower({_trim('location')}) AS location
+  FROM logins
+),
+firsts AS (
+  SELECT * FROM l
+  QUALIFY row_number() OVER (PARTITION BY account_id, device, location ORDER BY login_at, login_id) = 1
+)
+SELECT * FROM firsts
+QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY login_at, login_id) > 1
+"""

@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bridgeledger.operators import activation, cashflow, pricing
+from bridgeledger.operators import activation, cashflow, insights, pricing
 from bridgeledger.plans.book import DEFAULT_AS_OF, Book
 
 
@@ -178,3 +178,53 @@ def inflow_forecast_accuracy(spark: SparkSession, folder: str, as_of: date = DEF
     """Inflow forecasts of the feed against the income that arrived."""
     b = Book(spark, folder, as_of)
     return cashflow.inflow_forecast_accuracy(b.feed("account_snapshots"), b.transactions, b.as_of)
+
+
+def low_balance_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts whose balance is below R500."""
+    return insights.low_balance_alerts(Book(spark, folder).accounts)
+
+
+def spend_vs_last_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Category spend per account and month beside the month before."""
+    return insights.spend_vs_last_month(Book(spark, folder).transactions)
+
+
+def roundup_savings(spark: SparkSession, folder: str) -> DataFrame:
+    """What rounding purchases up to R5 would have saved, per account and month."""
+    return insights.roundup_savings(Book(spark, folder).transactions)
+
+
+def savings_milestones(spark: SparkSession, folder: str) -> DataFrame:
+    """Transfer at which a quarter's savings reach R5,000."""
+    return insights.savings_milestones(Book(spark, folder).transactions)
+
+
+def low_prepaid_reminders(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepaid meters whose latest reading is under 50 units."""
+    return insights.low_prepaid_reminders(Book(spark, folder).feed("meter_readings"))
+
+
+def merchant_spend_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend, purchases and buyers per merchant and month."""
+    return insights.merchant_spend_monthly(Book(spark, folder).transactions)
+
+
+def approx_spend_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of spend per category and month."""
+    return insights.approx_spend_quantiles(Book(spark, folder).transactions)
+
+
+def approx_distinct_devices(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct devices and accounts signing in per day and town."""
+    return insights.approx_distinct_devices(Book(spark, folder).feed("logins"))
+
+
+def approx_top_merchants(spark: SparkSession, folder: str) -> DataFrame:
+    """Most-bought merchants per month, from a frequent-items sketch."""
+    return insights.approx_top_merchants(Book(spark, folder).transactions)
+
+
+def new_logins(spark: SparkSession, folder: str) -> DataFrame:
+    """Sign-ins from a device and location new to the account."""
+    return insights.new_logins(Book(spark, folder).feed("logins"))

@@ -28,6 +28,13 @@ CASES = [
     ("cashflow_calendar", ["account_id", "day"]),
     ("predict_inflow", ["account_id"]),
     ("inflow_forecast_accuracy", ["account_id", "snapshot_ts"]),
+    ("low_balance_alerts", ["account_id"]),
+    ("spend_vs_last_month", ["account_id", "category", "month"]),
+    ("roundup_savings", ["account_id", "month"]),
+    ("savings_milestones", ["account_id", "quarter_start"]),
+    ("low_prepaid_reminders", ["meter_id"]),
+    ("merchant_spend_monthly", ["merchant", "month"]),
+    ("new_logins", ["login_id"]),
 ]
 
 
