@@ -425,3 +425,116 @@ firsts AS (
 SELECT * FROM firsts
 QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY login_at, login_id) > 1
 """
+
+# --- inbox ---------------------------------------------------------------------
+
+# The throttle as a recursive chain: each accepted message is the first one at
+# least 5 s after the previous accepted one, starting 5 s after the clock start,
+# for at most 15 messages.
+THROTTLE_CTE = f"""
+msgs AS (
+  SELECT * FROM inbox_events WHERE lower({_trim('kind')}) = 'message'
+  QUALIFY row_number() OVER (PARTITION BY event_id) = 1
+),
+m AS (SELECT event_id, account_id, event_time, epoch_us(event_time) AS t FROM msgs),
+chain AS (
+  WITH RECURSIVE c(account_id, event_id, t, held) AS (
+    SELECT account_id, arg_min(event_id, (t, event_id)), min(t), 1 FROM m
+    WHERE t >= epoch_us(TIMESTAMP '2025-08-01 00:00:00') + 5000000 GROUP BY account_id
+    UNION ALL
+    SELECT c.account_id, arg_min(m.event_id, (m.t, m.event_id)), min(m.t), any_value(c.held) + 1
+    FROM c JOIN m ON m.account_id = c.account_id AND m.t >= c.t + 5000000
+    WHERE c.held < 15 GROUP BY c.account_id
+  )
+  SELECT * FROM c
+),
+labelled AS (
+  SELECT m.event_id, m.account_id, m.event_time,
+         CASE WHEN EXISTS (SELECT 1 FROM chain c WHERE c.event_id = m.event_id) THEN 'accepted'
+              WHEN (SELECT count(*) FROM chain c WHERE c.account_id = m.account_id
+                      AND (c.t, c.event_id) < (m.t, m.event_id)) >= 15 THEN 'full'
+              ELSE 'throttled' END AS status,
+         CAST((SELECT count(*) FROM chain c WHERE c.account_id = m.account_id
+                 AND (c.t, c.event_id) <= (m.t, m.event_id)) AS INTEGER) AS held
+  FROM m
+)"""
+
+THROTTLE_INBOX = f"""
+WITH {THROTTLE_CTE}
+SELECT * FROM labelled
+"""
+
+UNREAD_COUNT = f"""
+WITH {THROTTLE_CTE},
+moves AS (
+  SELECT event_id, account_id, event_time, 1 AS chg FROM labelled WHERE status = 'accepted'
+  UNION ALL
+  SELECT event_id, account_id, event_time, -1 FROM (
+    SELECT * FROM inbox_events WHERE lower({_trim('kind')}) = 'open'
+    QUALIFY row_number() OVER (PARTITION BY event_id) = 1)
+),
+s AS (
+  SELECT *, 1 + sum(chg) OVER w AS s FROM moves
+  WINDOW w AS (PARTITION BY account_id ORDER BY event_time, event_id ROWS UNBOUNDED PRECEDING)
+),
+u AS (
+  SELECT *, CAST(s - least(0, min(s) OVER w) AS INTEGER) AS unread FROM s
+  WINDOW w AS (PARTITION BY account_id ORDER BY event_time, event_id ROWS UNBOUNDED PRECEDING)
+)
+SELECT event_id, account_id, event_time, unread, unread > 0 AS badge FROM u
+"""
+
+RENDERED_CTE = f"""{THROTTLE_CTE},
+rendered AS (
+  SELECT x.event_id, x.account_id, x.event_time, lower({_trim('x.msg_type')}) AS msg_type, t.title,
+         replace(replace(replace(t.subtitle,
+           '{{recipient}}', coalesce(x.recipient, '')),
+           '{{amount}}', coalesce('R' || format('{{:,.2f}}', CAST(x.amount AS DOUBLE)), '')),
+           '{{date}}', coalesce(strftime(x.ref_date, '%d %b'), '')) AS subtitle,
+         t.detail, coalesce(t.icon, 'insight') AS icon, 'Today' AS category, false AS is_read
+  FROM msgs x JOIN labelled l ON l.event_id = x.event_id AND l.status = 'accepted'
+  LEFT JOIN message_templates t ON lower({_trim('t.msg_type')}) = lower({_trim('x.msg_type')})
+),
+sections AS (
+  SELECT event_id, account_id, CAST(rank AS INTEGER) AS rank,
+         CASE WHEN rank <= 3 THEN 'Recent' ELSE 'Earlier' END AS section
+  FROM (SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY event_time DESC, event_id DESC) AS rank
+        FROM rendered)
+  WHERE rank <= 6
+)"""
+
+RENDER_MESSAGES = f"""
+WITH {RENDERED_CTE}
+SELECT * FROM rendered
+"""
+
+INBOX_SECTIONS = f"""
+WITH {RENDERED_CTE}
+SELECT * FROM sections
+"""
+
+INBOX_FEED = f"""
+{_CASHFLOW_WITH}, {_OFFERS_CTE}, {RENDERED_CTE},
+pinned AS (
+  SELECT account_id, debit_id FROM upcoming
+  QUALIFY row_number() OVER (PARTITION BY account_id ORDER BY due_date, debit_id) = 1
+),
+items AS (
+  SELECT account_id, section, event_id, CAST(NULL AS BIGINT) AS debit_id,
+         rank + CASE WHEN section = 'Earlier' THEN 1 ELSE 0 END AS slot FROM sections
+  UNION ALL
+  SELECT o.account_id, 'Today', NULL, p.debit_id, 3.5 FROM offers o JOIN pinned p USING (account_id)
+)
+SELECT account_id, CAST(row_number() OVER (PARTITION BY account_id ORDER BY slot) AS INTEGER) AS position,
+       section, event_id, debit_id
+FROM items
+"""
+
+ALERT_VOLUME_DAILY = f"""
+WITH {THROTTLE_CTE}
+SELECT CAST(l.event_time AS DATE) AS day, coalesce(lower({_trim('x.msg_type')}), 'unknown') AS msg_type,
+       count(*) AS candidates, count_if(status = 'accepted') AS accepted,
+       count_if(status = 'throttled') AS throttled, count_if(status = 'full') AS "full"
+FROM labelled l JOIN msgs x USING (event_id)
+GROUP BY ALL
+"""

@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bridgeledger.operators import activation, cashflow, insights, pricing
+from bridgeledger.operators import activation, cashflow, inbox, insights, pricing
 from bridgeledger.plans.book import DEFAULT_AS_OF, Book
 
 
@@ -228,3 +228,37 @@ def approx_top_merchants(spark: SparkSession, folder: str) -> DataFrame:
 def new_logins(spark: SparkSession, folder: str) -> DataFrame:
     """Sign-ins from a device and location new to the account."""
     return insights.new_logins(Book(spark, folder).feed("logins"))
+
+
+def throttle_inbox(spark: SparkSession, folder: str) -> DataFrame:
+    """Throttle status of each candidate inbox message."""
+    return inbox.throttle_inbox(Book(spark, folder).feed("inbox_events"))
+
+
+def unread_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Unread badge after each accepted message and offer view."""
+    return inbox.unread_count(Book(spark, folder).feed("inbox_events"))
+
+
+def render_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Accepted messages filled from their templates."""
+    b = Book(spark, folder)
+    return inbox.render_messages(b.feed("inbox_events"), b.templates)
+
+
+def inbox_sections(spark: SparkSession, folder: str) -> DataFrame:
+    """'Recent' and 'Earlier' ranks of each account's messages."""
+    b = Book(spark, folder)
+    return inbox.inbox_sections(inbox.render_messages(b.feed("inbox_events"), b.templates))
+
+
+def inbox_feed(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Visible inbox per account, with the pinned debit alert."""
+    b = Book(spark, folder, as_of)
+    sections = inbox.inbox_sections(inbox.render_messages(b.feed("inbox_events"), b.templates))
+    return inbox.inbox_feed(sections, cashflow.shortfall_offers(b.debits, b.accounts, b.terms, b.as_of))
+
+
+def alert_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Candidate and accepted messages per day and type."""
+    return inbox.alert_volume_daily(Book(spark, folder).feed("inbox_events"))

@@ -35,6 +35,12 @@ CASES = [
     ("low_prepaid_reminders", ["meter_id"]),
     ("merchant_spend_monthly", ["merchant", "month"]),
     ("new_logins", ["login_id"]),
+    ("throttle_inbox", ["event_id"]),
+    ("unread_count", ["event_id"]),
+    ("render_messages", ["event_id"]),
+    ("inbox_sections", ["event_id"]),
+    ("inbox_feed", ["account_id", "position"]),
+    ("alert_volume_daily", ["day", "msg_type"]),
 ]
 
 
