@@ -538,3 +538,72 @@ SELECT CAST(l.event_time AS DATE) AS day, coalesce(lower({_trim('x.msg_type')}),
 FROM labelled l JOIN msgs x USING (event_id)
 GROUP BY ALL
 """
+
+# --- settlement ------------------------------------------------------------------
+
+SETTLED_CTE = f"""{TRANSACTIONS_CTE},
+inc AS (SELECT * FROM transactions WHERE category = 'income' AND value_date <= {{as_of}}),
+l AS (
+  SELECT b.*, t.interest_rate, t.standard_rate, t.grace_days, t.activation_fee_standard
+  FROM bridging_loans b JOIN product_terms t USING (product_id) WHERE b.start_date <= {{as_of}}
+),
+rep AS (
+  SELECT l.loan_id, i.value_date AS repaid_on FROM l JOIN inc i
+    ON i.account_id = l.account_id AND i.value_date > l.start_date AND i.amount >= l.amount
+  QUALIFY row_number() OVER (PARTITION BY l.loan_id ORDER BY i.value_date, i.txn_id) = 1
+),
+s0 AS (
+  SELECT l.*, rep.repaid_on IS NOT NULL AS repaid, coalesce(rep.repaid_on, {{as_of}}) AS end_date
+  FROM l LEFT JOIN rep USING (loan_id)
+),
+s1 AS (SELECT *, CAST(date_diff('day', start_date, end_date) AS INTEGER) AS term_days FROM s0),
+settled AS (
+  SELECT *, CASE WHEN end_date <= inflow_date THEN 'on_time'
+                 WHEN end_date <= inflow_date + grace_days THEN 'grace' ELSE 'escalated' END AS status,
+         {quote_sql('amount', 'term_days', 'start_date')}
+  FROM s1
+)"""
+
+SETTLE_LOANS = f"""
+WITH {SETTLED_CTE}
+SELECT loan_id, account_id, repaid, end_date, term_days, status, interest, activation_fee, total FROM settled
+"""
+
+REPAYMENT_NOTICES = f"""
+WITH {SETTLED_CTE},
+n AS (
+  SELECT loan_id, account_id, start_date, repaid, end_date, 'two_days_before' AS notice,
+         CAST(inflow_date - 2 AS DATE) AS notice_date FROM settled
+  UNION ALL SELECT loan_id, account_id, start_date, repaid, end_date, 'due_today', inflow_date FROM settled
+  UNION ALL SELECT loan_id, account_id, start_date, repaid, end_date, 'grace_started',
+                   CAST(inflow_date + 1 AS DATE) FROM settled
+  UNION ALL SELECT loan_id, account_id, start_date, repaid, end_date, 'rate_change',
+                   CAST(inflow_date + grace_days AS DATE) FROM settled
+)
+SELECT loan_id, account_id, notice, notice_date FROM n
+WHERE notice_date >= start_date AND (NOT repaid OR notice_date <= end_date)
+"""
+
+REPAYMENT_COHORTS = f"""
+WITH {SETTLED_CTE}
+SELECT date_trunc('month', start_date)::DATE AS start_month, product_id, count(*) AS loans,
+       count_if(repaid AND status = 'on_time') AS on_time, count_if(repaid AND status = 'grace') AS grace,
+       count_if(repaid AND status = 'escalated') AS escalated, count_if(NOT repaid) AS open,
+       count_if(repaid) / count(*) AS repaid_share
+FROM settled GROUP BY ALL
+"""
+
+INTEREST_INCOME_MONTHLY = f"""
+WITH {SETTLED_CTE}
+SELECT date_trunc('month', end_date)::DATE AS month, product_id, count(*) AS loans,
+       CAST(sum(amount) AS DECIMAL(18,2)) AS principal, sum(interest) AS interest,
+       CAST(sum(activation_fee) AS DECIMAL(18,2)) AS fees, count_if(status = 'escalated') AS escalated
+FROM settled WHERE repaid GROUP BY ALL
+"""
+
+BOOK_EXPOSURE = f"""
+WITH {SETTLED_CTE}
+SELECT product_id, repaid, status, count(*) AS loans, CAST(sum(amount) AS DECIMAL(18,2)) AS principal,
+       sum(interest) AS interest, CAST(sum(activation_fee) AS DECIMAL(18,2)) AS fees, sum(total) AS total
+FROM settled GROUP BY ALL
+"""

@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bridgeledger.operators import activation, cashflow, inbox, insights, pricing
+from bridgeledger.operators import activation, cashflow, inbox, insights, pricing, settlement
 from bridgeledger.plans.book import DEFAULT_AS_OF, Book
 
 
@@ -262,3 +262,34 @@ def inbox_feed(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) ->
 def alert_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Candidate and accepted messages per day and type."""
     return inbox.alert_volume_daily(Book(spark, folder).feed("inbox_events"))
+
+
+def _settled(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
+    b = Book(spark, folder, as_of)
+    return settlement.settled_loans(b.loans, b.transactions, b.terms, b.as_of)
+
+
+def settle_loans(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Repayment, status and actual cost of each loan."""
+    b = Book(spark, folder, as_of)
+    return settlement.settle_loans(b.loans, b.transactions, b.terms, b.as_of)
+
+
+def repayment_notices(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Repayment reminders of each loan."""
+    return settlement.repayment_notices(_settled(spark, folder, as_of))
+
+
+def repayment_cohorts(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Repayment outcomes per month of start and product."""
+    return settlement.repayment_cohorts(_settled(spark, folder, as_of))
+
+
+def interest_income_monthly(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Interest and fees earned per month of repayment and product."""
+    return settlement.interest_income_monthly(_settled(spark, folder, as_of))
+
+
+def book_exposure(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Loans, principal and cost by product and repayment status."""
+    return settlement.book_exposure(_settled(spark, folder, as_of))

@@ -41,6 +41,11 @@ CASES = [
     ("inbox_sections", ["event_id"]),
     ("inbox_feed", ["account_id", "position"]),
     ("alert_volume_daily", ["day", "msg_type"]),
+    ("settle_loans", ["loan_id"]),
+    ("repayment_notices", ["loan_id", "notice"]),
+    ("repayment_cohorts", ["start_month", "product_id"]),
+    ("interest_income_monthly", ["month", "product_id"]),
+    ("book_exposure", ["product_id", "repaid", "status"]),
 ]
 
 
