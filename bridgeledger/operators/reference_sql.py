@@ -607,3 +607,62 @@ SELECT product_id, repaid, status, count(*) AS loans, CAST(sum(amount) AS DECIMA
        sum(interest) AS interest, CAST(sum(activation_fee) AS DECIMAL(18,2)) AS fees, sum(total) AS total
 FROM settled GROUP BY ALL
 """
+
+# --- app journey -----------------------------------------------------------------
+
+JOURNEY_CTE = f"""
+clicks AS (
+  SELECT session_id, account_id, event_time, event_id, lower({_trim('action')}) AS action,
+         CAST(arg AS INTEGER) AS arg,
+         row_number() OVER (PARTITION BY session_id ORDER BY event_time, event_id) AS k
+  FROM (SELECT * FROM journey_events QUALIFY row_number() OVER (PARTITION BY event_id) = 1)
+),
+replay AS (
+  WITH RECURSIVE r(session_id, k, page, amount, days, consent, activations, reached) AS (
+    SELECT DISTINCT session_id, 0, 0, 1250, 7, false, 0, 0 FROM clicks
+    UNION ALL
+    SELECT r.session_id, r.k + 1, n.page,
+           CASE WHEN r.page = 1 AND c.action = 'set_amount' AND c.arg IS NOT NULL THEN c.arg ELSE r.amount END,
+           CASE WHEN r.page = 2 AND c.action = 'set_days' AND c.arg IS NOT NULL THEN c.arg ELSE r.days END,
+           CASE WHEN r.page = 4 AND c.action = 'set_terms' AND c.arg IS NOT NULL THEN c.arg = 1
+                ELSE r.consent END,
+           r.activations + CASE WHEN r.page = 4 AND c.action = 'activate' AND r.consent THEN 1 ELSE 0 END,
+           greatest(r.reached, n.page)
+    FROM r JOIN clicks c ON c.session_id = r.session_id AND c.k = r.k + 1,
+    LATERAL (SELECT CASE
+        WHEN r.page = 0 AND c.action = 'continue' THEN 1
+        WHEN r.page = 1 AND c.action = 'continue' THEN 2 WHEN r.page = 1 AND c.action = 'back' THEN 0
+        WHEN r.page = 2 AND c.action = 'continue' THEN 3 WHEN r.page = 2 AND c.action = 'back' THEN 1
+        WHEN r.page = 3 AND c.action = 'continue' THEN 4 WHEN r.page = 3 AND c.action = 'back' THEN 2
+        WHEN r.page = 4 AND c.action = 'back' THEN 3 WHEN r.page = 4 AND c.action = 'decline' THEN 0
+        ELSE r.page END AS page) n
+  )
+  SELECT * FROM r QUALIFY k = max(k) OVER (PARTITION BY session_id)
+),
+sessions AS (
+  SELECT r.*, s.account_id, s.session_date FROM replay r JOIN (
+    SELECT session_id, min(account_id) AS account_id, CAST(min(event_time) AS DATE) AS session_date
+    FROM clicks GROUP BY 1) s USING (session_id)
+)"""
+
+
+def _step_sql(k: int) -> str:
+    return (f"CASE WHEN page > {k} THEN 'completed' WHEN page = {k} THEN 'active' "
+            f"ELSE 'pending' END AS step{k}")
+
+
+JOURNEY_STATE = f"""
+WITH {JOURNEY_CTE}
+SELECT session_id, account_id, CAST(page AS INTEGER) AS page, CAST(amount AS INTEGER) AS amount,
+       CAST(days AS INTEGER) AS days, consent AS terms_accepted, CAST(activations AS INTEGER) AS activations,
+       {_step_sql(1)}, {_step_sql(2)}, {_step_sql(3)}, {_step_sql(4)}
+FROM sessions
+"""
+
+JOURNEY_FUNNEL = f"""
+WITH {JOURNEY_CTE}
+SELECT session_date, count(*) AS sessions, count_if(reached >= 1) AS reached_amount,
+       count_if(reached >= 2) AS reached_term, count_if(reached >= 3) AS reached_disclosure,
+       count_if(reached >= 4) AS reached_review, count_if(activations > 0) AS activated
+FROM sessions GROUP BY 1
+"""

@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bridgeledger.operators import activation, cashflow, inbox, insights, pricing, settlement
+from bridgeledger.operators import activation, cashflow, inbox, insights, journey, pricing, settlement
 from bridgeledger.plans.book import DEFAULT_AS_OF, Book
 
 
@@ -293,3 +293,13 @@ def interest_income_monthly(spark: SparkSession, folder: str, as_of: date = DEFA
 def book_exposure(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Loans, principal and cost by product and repayment status."""
     return settlement.book_exposure(_settled(spark, folder, as_of))
+
+
+def journey_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Final page, choices and step statuses of each app session."""
+    return journey.journey_state(Book(spark, folder).feed("journey_events"))
+
+
+def journey_funnel(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily funnel of app sessions through the flow."""
+    return journey.journey_funnel(Book(spark, folder).feed("journey_events"))

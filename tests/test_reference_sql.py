@@ -46,6 +46,8 @@ CASES = [
     ("repayment_cohorts", ["start_month", "product_id"]),
     ("interest_income_monthly", ["month", "product_id"]),
     ("book_exposure", ["product_id", "repaid", "status"]),
+    ("journey_state", ["session_id"]),
+    ("journey_funnel", ["session_date"]),
 ]
 
 
