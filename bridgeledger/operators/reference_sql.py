@@ -666,3 +666,25 @@ SELECT session_date, count(*) AS sessions, count_if(reached >= 1) AS reached_amo
        count_if(reached >= 4) AS reached_review, count_if(activations > 0) AS activated
 FROM sessions GROUP BY 1
 """
+
+# --- daily request jobs ------------------------------------------------------------
+
+PRICE_REQUESTS = f"""
+WITH {ACCOUNTS_CTE}, {VALID_CTE},
+q AS (SELECT request_id, status, {quote_sql('amount', 'days', '{as_of}')} FROM checked)
+SELECT c.request_id, c.account_id, c.status, c.amount, c.days,
+       CASE WHEN c.status = 'ok' THEN q.scenario END AS scenario,
+       CASE WHEN c.status = 'ok' THEN q.total END AS total
+FROM checked c JOIN q USING (request_id)
+"""
+
+ACTIVATE_BRIDGES = f"""
+WITH {ACCOUNTS_CTE}, {VALID_CTE}, {_QUOTED_CTE.strip()},
+decided AS (SELECT *, {_DECISION} AS decision FROM quoted)
+SELECT request_id, account_id, decision,
+       CASE WHEN decision = 'activated' THEN CAST(current_balance + amount AS DECIMAL(18,2)) END AS new_balance,
+       CASE WHEN decision = 'activated' THEN CAST(activations_used + 1 AS INTEGER) END AS new_activations_used,
+       CASE WHEN decision = 'activated' THEN inflow_date END AS repay_date,
+       CASE WHEN decision = 'activated' THEN total END AS repay_total
+FROM decided
+"""

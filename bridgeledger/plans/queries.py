@@ -11,7 +11,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bridgeledger.operators import activation, cashflow, inbox, insights, journey, pricing, settlement
+from bridgeledger.operators import (
+    activation, cashflow, inbox, insights, journey, pricing, requests, settlement,
+)
 from bridgeledger.plans.book import DEFAULT_AS_OF, Book
 
 
@@ -303,3 +305,15 @@ def journey_state(spark: SparkSession, folder: str) -> DataFrame:
 def journey_funnel(spark: SparkSession, folder: str) -> DataFrame:
     """Daily funnel of app sessions through the flow."""
     return journey.journey_funnel(Book(spark, folder).feed("journey_events"))
+
+
+def price_requests(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Every loan request priced or rejected with its reason."""
+    b = Book(spark, folder, as_of)
+    return requests.price_requests(b.requests, b.accounts, b.terms, b.as_of)
+
+
+def activate_bridges(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Decision and receipt of every valid loan request."""
+    b = Book(spark, folder, as_of)
+    return requests.activate_bridges(b.requests, b.accounts, b.terms, b.as_of)

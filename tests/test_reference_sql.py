@@ -48,6 +48,8 @@ CASES = [
     ("book_exposure", ["product_id", "repaid", "status"]),
     ("journey_state", ["session_id"]),
     ("journey_funnel", ["session_date"]),
+    ("price_requests", ["request_id"]),
+    ("activate_bridges", ["request_id"]),
 ]
 
 
