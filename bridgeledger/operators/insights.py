@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from bridgeledger.functions.dates import quarter_start, utc_date
+from bridgeledger.functions.dates import as_date, quarter_start, utc_date
 from bridgeledger.functions.scans import running_sum
 from bridgeledger.functions.text import norm_key
 from bridgeledger.operators.accounts import spend
@@ -31,25 +31,32 @@ def _month_index(col) -> F.Column:
     return F.year(col) * 12 + F.month(col)
 
 
-def spend_vs_last_month(transactions: DataFrame) -> DataFrame:
+def spend_vs_last_month(transactions: DataFrame, month=None) -> DataFrame:
     """Spend per account, category and month beside the previous calendar month's spend.
 
     The window runs over the monthly totals, which have one row per account,
     category and month, so even the hottest account adds only a handful of rows.
+    With ``month`` (a first-of-month date) only that month's rows are returned,
+    and only it and the month before are read.
     """
+    rows = spend(transactions)
+    if month is not None:
+        m = as_date(month)
+        rows = rows.where((F.col("value_date") >= F.add_months(m, -1)) & (F.col("value_date") < F.add_months(m, 1)))
     monthly = (
-        spend(transactions)
+        rows
         .groupBy("account_id", "category", "month")
         .agg(F.sum("size").cast(MONEY).alias("spend"))
         .withColumn("_mi", _month_index("month"))
     )
     prev = Window.partitionBy("account_id", "category").orderBy("_mi").rangeBetween(-1, -1)
-    return (
+    out = (
         monthly
         .withColumn("previous_spend", F.coalesce(F.sum("spend").over(prev), F.lit(0)).cast(MONEY))
         .select("account_id", "category", "month", "spend", "previous_spend",
                 (F.col("spend") - F.col("previous_spend")).cast(MONEY).alias("change"))
     )
+    return out if month is None else out.where(F.col("month") == as_date(month))
 
 
 def roundup_savings(transactions: DataFrame, unit: int = 5) -> DataFrame:
@@ -188,7 +195,7 @@ def new_logins(logins: DataFrame, known: DataFrame | None = None) -> DataFrame:
         return (
             firsts.join(baseline, "account_id", "left")
             .where(F.col("_base").isNull() | (F.col("login_id") != F.col("_base")))
-            .drop("_base")
+            .select("login_id", "account_id", "login_at", "device", "location")
         )
     k = known.select("account_id", "device", norm_key("location").alias("location")).alias("k")
     f = firsts.alias("f")

@@ -688,3 +688,65 @@ SELECT request_id, account_id, decision,
        CASE WHEN decision = 'activated' THEN total END AS repay_total
 FROM decided
 """
+
+# --- servicing views ---------------------------------------------------------------
+
+INSIGHT_MESSAGES = f"""
+SELECT account_id, 'alert' AS msg_type, CAST(NULL AS VARCHAR) AS ref,
+       CAST(current_balance AS DECIMAL(18,2)) AS amount FROM ({LOW_BALANCE_ALERTS})
+UNION ALL
+SELECT account_id, 'insight', category, spend FROM ({SPEND_VS_LAST_MONTH})
+WHERE month = date_trunc('month', {{as_of}} - INTERVAL 1 MONTH)::DATE AND change > 0
+UNION ALL
+SELECT account_id, 'tip', NULL, roundup FROM ({ROUNDUP_SAVINGS})
+WHERE month = date_trunc('month', {{as_of}} - INTERVAL 1 MONTH)::DATE AND roundup > 0
+UNION ALL
+SELECT account_id, 'reminder', meter_id, units FROM ({LOW_PREPAID_REMINDERS})
+UNION ALL
+SELECT account_id, 'achievement', CAST(txn_id AS VARCHAR), saved FROM ({SAVINGS_MILESTONES})
+WHERE quarter_start >= date_trunc('quarter', {{as_of}} - INTERVAL 3 MONTH)::DATE
+  AND quarter_start <= date_trunc('quarter', {{as_of}})::DATE
+UNION ALL
+SELECT account_id, 'security', CAST(login_id AS VARCHAR), NULL FROM ({NEW_LOGINS})
+UNION ALL
+SELECT account_id, 'suggestion', CAST(debit_id AS VARCHAR), balance_after FROM ({RESCHEDULE_SUGGESTIONS})
+UNION ALL
+SELECT account_id, 'action', CAST(debit_id AS VARCHAR), debit_amount FROM ({DAILY_SHORTFALL_OFFERS})
+"""
+
+ACCOUNT_SUMMARY = f"""
+SELECT a.account_id, a.current_balance,
+       CAST(CASE WHEN s.account_id IS NULL THEN 0 ELSE s.shortfall END AS DECIMAL(18,2)) AS shortfall,
+       o.status AS offer_status, CAST(u.remaining AS BIGINT) AS remaining,
+       i.next_inflow_date, CAST(i.next_inflow_amount AS DECIMAL(18,2)) AS next_inflow_amount,
+       CAST(coalesce(l.open_loans, 0) AS BIGINT) AS open_loans
+FROM ({CURRENT_ACCOUNTS}) a
+LEFT JOIN ({PREDICTED_SHORTFALL}) s USING (account_id)
+LEFT JOIN ({PREAPPROVED_OFFERS}) o USING (account_id)
+LEFT JOIN ({USAGE_COUNT}) u USING (account_id)
+LEFT JOIN ({PREDICT_INFLOW}) i USING (account_id)
+LEFT JOIN (SELECT account_id, count(*) AS open_loans FROM ({SETTLE_LOANS}) WHERE NOT repaid GROUP BY 1) l
+  USING (account_id)
+"""
+
+
+def _quality_sql() -> str:
+    from bridgeledger.sources.schemas import EVENT_TIME, FEEDS, RECORD_KEYS
+    feeds = ("account_snapshots", "debit_orders", "loan_requests", "activation_attempts", "postings",
+             "meter_readings", "logins", "inbox_events", "journey_events")
+    parts = []
+    for name in feeds:
+        cols = [f.name for f in FEEDS[name].fields]
+        keys = ", ".join(RECORD_KEYS[name])
+        late = (f"count_if(received_at > {EVENT_TIME[name]} + INTERVAL 1 HOUR)"
+                if "received_at" in cols else "0")
+        for c in cols:
+            parts.append(
+                f"SELECT '{name}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+                f"count(*) - (SELECT count(*) FROM (SELECT DISTINCT {keys} FROM {name})) AS repeats, "
+                f"count_if({c} IS NULL) AS nulls, CAST({late} AS BIGINT) AS late FROM {name}")
+    return "\nUNION ALL\n".join(parts)
+
+
+# Row, repeat, null and late counts of every column of every checked feed.
+FEED_QUALITY_REPORT = _quality_sql()

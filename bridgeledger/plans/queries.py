@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bridgeledger.operators import (
-    activation, cashflow, inbox, insights, journey, pricing, requests, settlement,
+    activation, cashflow, inbox, insights, journey, pricing, requests, servicing, settlement,
 )
 from bridgeledger.plans.book import DEFAULT_AS_OF, Book
 
@@ -317,3 +317,39 @@ def activate_bridges(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_
     """Decision and receipt of every valid loan request."""
     b = Book(spark, folder, as_of)
     return requests.activate_bridges(b.requests, b.accounts, b.terms, b.as_of)
+
+
+def insight_messages(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Inbox candidates of every message type from the day's account activity."""
+    b = Book(spark, folder, as_of)
+    month = servicing.last_month(b.as_of)
+    return servicing.insight_messages(
+        alerts=insights.low_balance_alerts(b.accounts),
+        spend_change=insights.spend_vs_last_month(b.transactions, month),
+        roundups=insights.roundup_savings(b.transactions),
+        prepaid=insights.low_prepaid_reminders(b.feed("meter_readings")),
+        milestones=insights.savings_milestones(b.transactions),
+        logins=insights.new_logins(b.feed("logins")),
+        reschedules=cashflow.reschedule_suggestions(b.debits, b.accounts, b.as_of),
+        offers=cashflow.shortfall_offers(b.debits, b.accounts, b.terms, b.as_of),
+        as_of=b.as_of,
+    )
+
+
+def account_summary(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """One servicing line per account."""
+    b = Book(spark, folder, as_of)
+    return servicing.account_summary(
+        accounts=b.accounts,
+        shortfalls=cashflow.predicted_shortfall(b.debits, b.accounts, b.as_of),
+        offers=cashflow.preapproved_offers(b.debits, b.accounts, b.terms, b.as_of),
+        usage=activation.usage_count(b.loans, b.accounts, b.terms, b.as_of),
+        inflows=cashflow.predict_inflow(b.transactions, b.as_of),
+        settled=settlement.settled_loans(b.loans, b.transactions, b.terms, b.as_of),
+    )
+
+
+def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, repeats, nulls and late rows of each raw feed."""
+    b = Book(spark, folder)
+    return servicing.feed_quality_report({name: b.feed(name) for name in servicing.CHECKED_FEEDS})

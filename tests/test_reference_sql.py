@@ -50,6 +50,9 @@ CASES = [
     ("journey_funnel", ["session_date"]),
     ("price_requests", ["request_id"]),
     ("activate_bridges", ["request_id"]),
+    ("insight_messages", ["account_id", "msg_type", "ref", "amount"]),
+    ("account_summary", ["account_id"]),
+    ("feed_quality_report", ["table_name", "column_name"]),
 ]
 
 
