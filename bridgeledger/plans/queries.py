@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bridgeledger.operators import (
-    activation, cashflow, inbox, insights, journey, pricing, requests, servicing, settlement,
+    activation, cashflow, inbox, insights, journey, models, pricing, requests, servicing, settlement,
 )
 from bridgeledger.plans.book import DEFAULT_AS_OF, Book
 
@@ -353,3 +353,19 @@ def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Rows, repeats, nulls and late rows of each raw feed."""
     b = Book(spark, folder)
     return servicing.feed_quality_report({name: b.feed(name) for name in servicing.CHECKED_FEEDS})
+
+
+def escalation_risk_scores(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Escalation risk of open loans and today's activations, learned from settled loans."""
+    b = Book(spark, folder, as_of)
+    settled = settlement.settled_loans(b.loans, b.transactions, b.terms, b.as_of)
+    activated = activation.decided_quotes(b.requests, b.accounts, b.terms, b.as_of).where(
+        "decision = 'activated'")
+    return models.escalation_risk_scores(settled, activated, b.transactions, b.terms, b.as_of)
+
+
+def shortfall_forecast_model(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Probability per account of needing a bridge this month, learned from past months."""
+    b = Book(spark, folder, as_of)
+    return models.shortfall_forecast(b.feed("account_snapshots"), b.accounts, b.debits, b.transactions,
+                                     b.loans, b.as_of)
