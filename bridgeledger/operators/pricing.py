@@ -88,14 +88,15 @@ def with_terms(accounts: DataFrame, terms: DataFrame) -> DataFrame:
     return accounts.join(dimension(terms), "product_id", "inner")
 
 
-def validated_requests(requests: DataFrame, accounts: DataFrame, terms: DataFrame) -> DataFrame:
+def validated_requests(requests: DataFrame, accounts: DataFrame, terms: DataFrame,
+                       dedupe: bool = True) -> DataFrame:
     """Requests once each, with defaults filled, their account and terms, and a status.
 
     Requests of unknown accounts give no row.  The status is the first rule broken,
     in the order amount range, amount step, days range, else 'ok'.
     """
     req = (
-        requests.dropDuplicates(["request_id"])
+        (requests.dropDuplicates(["request_id"]) if dedupe else requests)
         .select(
             "request_id", "account_id",
             F.coalesce(F.col("amount"), F.lit(DEFAULT_AMOUNT).cast(MONEY)).cast(MONEY).alias("amount"),

@@ -750,3 +750,31 @@ def _quality_sql() -> str:
 
 # Row, repeat, null and late counts of every column of every checked feed.
 FEED_QUALITY_REPORT = _quality_sql()
+
+# --- streaming jobs: their final tables equal these statements over the whole feeds --------
+
+STREAM_QUOTES = PRICE_REQUESTS
+
+STREAM_TRANSACTIONS_INGEST = CLEAN_TRANSACTIONS
+
+STREAM_ACCOUNT_STATE = f"""
+SELECT account_id, snapshot_ts, product_id, current_balance, inflow_date, predicted_inflow, buffer_limit,
+       activations_used, status
+FROM ({CURRENT_ACCOUNTS})
+"""
+
+STREAM_LOW_PREPAID = LOW_PREPAID_REMINDERS
+
+STREAM_SHORTFALL_OFFERS = f"""
+SELECT account_id, debit_id, shortfall, offer_amount, offer_days, total, status FROM ({DAILY_SHORTFALL_OFFERS})
+"""
+
+# Alerts with no known devices: every first sign-in of a device and town alerts.
+STREAM_ALERTS = f"""
+SELECT 'alert' AS alert_type, account_id, CAST(NULL AS BIGINT) AS login_id,
+       arg_min(current_balance, snapshot_ts) AS current_balance
+FROM account_snapshots WHERE current_balance < 500 GROUP BY account_id
+UNION ALL
+SELECT 'security', account_id, arg_min(login_id, (login_at, login_id)), NULL
+FROM logins GROUP BY account_id, device, lower({_trim('location')})
+"""

@@ -9,9 +9,14 @@ from bridgeledger.operators.activation import decided_quotes
 from bridgeledger.operators.pricing import quote_columns, validated_requests
 
 
-def price_requests(requests: DataFrame, accounts: DataFrame, terms: DataFrame, as_of) -> DataFrame:
-    """Every request of a known account with its status; valid ones carry their scenario and total."""
-    v = validated_requests(requests, accounts, terms)
+def price_requests(requests: DataFrame, accounts: DataFrame, terms: DataFrame, as_of,
+                   dedupe: bool = True) -> DataFrame:
+    """Every request of a known account with its status; valid ones carry their scenario and total.
+
+    With ``dedupe`` False the caller has already dropped repeated deliveries (a
+    stream does so within its watermark).
+    """
+    v = validated_requests(requests, accounts, terms, dedupe)
     q = quote_columns("amount", "days", as_of)
     ok = F.col("status") == "ok"
     return v.select("request_id", "account_id", "status", "amount", "days",
