@@ -272,7 +272,7 @@ def usage_outcomes(attempts: DataFrame, accounts: DataFrame, terms: DataFrame,
         _dedupe(attempts, "attempted_at", ["attempt_id"], delay)
         .where(F.col("account_id").isNotNull())
         .join(limits, "account_id")
-        .select("account_id", "attempt_id", F.unix_micros("attempted_at").alias("_t"),
+        .select("account_id", "attempt_id", "attempted_at", F.unix_micros("attempted_at").alias("_t"),
                 day_index(utc_date("attempted_at")).alias("_day"), "terms_accepted", "lim", "win")
     )
     return rows.groupBy("account_id").applyInPandasWithState(
@@ -290,7 +290,7 @@ def journey_updates(journey_events: DataFrame, delay: str = DEFAULT_DELAY) -> Da
     rows = (
         _dedupe(journey_events, "event_time", ["event_id"], delay)
         .where(F.col("session_id").isNotNull())
-        .select("session_id", "account_id", "event_id", F.unix_micros("event_time").alias("_t"),
+        .select("session_id", "account_id", "event_id", "event_time", F.unix_micros("event_time").alias("_t"),
                 norm_key("action").alias("action"), F.col("arg").cast("int").alias("arg"))
     )
     fold = folds.journey_fold(DEFAULT_AMOUNT, DEFAULT_DAYS)
