@@ -62,8 +62,12 @@ def normalise_transactions(postings: DataFrame) -> DataFrame:
 
 
 def clean_transactions(postings: DataFrame) -> DataFrame:
-    """Clean transactions: distinct txn_id with a non-null amount."""
-    return normalise_transactions(postings).where(F.col("amount").isNotNull())
+    """Clean transactions: distinct txn_id with a non-null amount.
+
+    Copies of a txn_id are exact, so the amount filter runs before the
+    de-duplication and reaches the Parquet scan.
+    """
+    return normalise_transactions(postings.where(F.col("amount").isNotNull()))
 
 
 def quarantined_transactions(postings: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Declared schemas of the raw feeds of a bridging-loan book.
 
 Feeds are always read with these schemas, never inferred, so a file that drifts
-from the contract fails loudly instead of silently changing types.
+from its declared schema fails loudly instead of silently changing types.
 """
 
 from pyspark.sql import types as T
