@@ -778,3 +778,122 @@ UNION ALL
 SELECT 'security', account_id, arg_min(login_id, (login_at, login_id)), NULL
 FROM logins GROUP BY account_id, device, lower({_trim('location')})
 """
+
+# --- pricing views ---------------------------------------------------------------
+
+SIMPLE_INTEREST_QUOTE = f"""
+WITH {ACCOUNTS_CTE}, {VALID_CTE}, {_QUOTED_CTE.strip()},
+s AS (SELECT *, CAST(amount AS DOUBLE) * rate / 100.0 * days / 365.0 AS simple_interest FROM quoted)
+SELECT request_id, scenario, simple_interest,
+       CAST(amount AS DOUBLE) + simple_interest + CAST(activation_fee AS DOUBLE) AS simple_total,
+       interest AS compound_interest, interest - simple_interest AS gap
+FROM s
+"""
+
+COMPARE_SCENARIOS = f"""
+WITH {ACCOUNTS_CTE}, {VALID_CTE},
+terms_of AS (
+  SELECT DISTINCT c.*, t.term FROM checked c,
+    (SELECT unnest([3, 7, 14, 30]) AS term UNION ALL SELECT NULL) t0,
+    LATERAL (SELECT coalesce(t0.term, c.days) AS term) t
+  WHERE c.status = 'ok'
+),
+q AS (SELECT request_id, term, days, {quote_sql('amount', 'term', '{as_of}')} FROM terms_of)
+SELECT request_id, CAST(term AS INTEGER) AS days, scenario, interest, total,
+       term = days AS is_selected, term = 7 AS is_recommended
+FROM q
+"""
+
+PRICE_GRID = f"""
+WITH {ACCOUNTS_CTE},
+g AS (
+  SELECT a.account_id, a.inflow_date, t.*,
+         CAST(t.min_amount + k * t.amount_step AS DECIMAL(18,2)) AS amount, CAST(d AS INTEGER) AS days
+  FROM accounts a JOIN product_terms t USING (product_id),
+       range(0, CAST(floor((a.buffer_limit - t.min_amount) / t.amount_step) AS BIGINT) + 1) r(k),
+       range(t.min_days, t.max_days + 1) s(d)
+  WHERE a.inflow_date IS NOT NULL AND a.buffer_limit >= t.min_amount
+)
+SELECT account_id, amount, days, scenario, interest, total
+FROM (SELECT account_id, amount, days, {quote_sql('amount', 'days', '{as_of}')} FROM g)
+"""
+
+COST_BREAKDOWN = f"""
+WITH q AS ({QUOTE_COST}),
+lines AS (
+  SELECT request_id, 1 AS o, 'amount' AS item, CAST(amount AS DOUBLE) AS value, false AS is_warning,
+         CAST(NULL AS DATE) AS ref_date FROM q WHERE scenario IS NOT NULL
+  UNION ALL SELECT request_id, 2, 'interest', interest, scenario = 'escalated', NULL FROM q WHERE scenario IS NOT NULL
+  UNION ALL SELECT request_id, 3, 'rate', rate, scenario = 'escalated', NULL FROM q WHERE scenario IS NOT NULL
+  UNION ALL SELECT request_id, 4, 'grace_days_used', grace_used, false, NULL FROM q
+            WHERE scenario = 'on_time' AND grace_used > 0
+  UNION ALL SELECT request_id, 5, 'activation_fee', CAST(activation_fee AS DOUBLE), scenario = 'escalated', NULL
+            FROM q WHERE scenario IS NOT NULL
+  UNION ALL SELECT request_id, 6, 'monthly_fee', 0, false, NULL FROM q WHERE scenario = 'on_time'
+  UNION ALL SELECT request_id, 6, 'days_beyond_grace', days_beyond_grace, true, NULL FROM q
+            WHERE scenario = 'escalated'
+  UNION ALL SELECT request_id, 7, 'total', total, scenario = 'escalated',
+            CASE WHEN scenario = 'escalated' THEN escalation_date END FROM q WHERE scenario IS NOT NULL
+)
+SELECT request_id, CAST(row_number() OVER (PARTITION BY request_id ORDER BY o) AS INTEGER) AS line_no,
+       item, value, is_warning, ref_date
+FROM lines
+"""
+
+FEE_DISCLOSURE = f"""
+WITH {ACCOUNTS_CTE},
+a AS (SELECT a.account_id, t.interest_rate, t.standard_rate FROM accounts a JOIN product_terms t USING (product_id))
+SELECT account_id, 1 AS line_no, 'buffer_rate' AS item, interest_rate AS value, CAST(NULL AS VARCHAR) AS note FROM a
+UNION ALL SELECT account_id, 2, 'standard_rate', standard_rate, NULL FROM a
+UNION ALL SELECT account_id, 3, 'compounding', NULL, 'daily' FROM a
+UNION ALL SELECT account_id, 4, 'activation_fee', 0, 'on_time' FROM a
+UNION ALL SELECT account_id, 5, 'monthly_fee', 0, NULL FROM a
+"""
+
+REPAYMENT_CALENDAR = f"""
+WITH {ACCOUNTS_CTE}
+SELECT a.account_id, a.inflow_date, CAST(date_diff('day', {{as_of}}, a.inflow_date) AS INTEGER) AS inflow_days,
+       CAST(date_diff('day', {{as_of}}, a.inflow_date) + t.grace_days AS INTEGER) AS grace_end_days,
+       CAST(a.inflow_date + t.grace_days AS DATE) AS grace_end_date
+FROM accounts a JOIN product_terms t USING (product_id) WHERE a.inflow_date IS NOT NULL
+"""
+
+AMOUNT_OPTIONS = f"""
+WITH {DEBITS_CTE}
+SELECT debit_id, 1 AS position, CAST(trunc(amount) AS DECIMAL(18,2)) AS option_amount FROM debits
+UNION ALL SELECT debit_id, 2, 1000 FROM debits
+UNION ALL SELECT debit_id, 3, 1500 FROM debits
+UNION ALL SELECT debit_id, 4, 2000 FROM debits
+"""
+
+# The usage limit replayed per account as a recursive chain over consenting attempts in
+# (attempted_at, attempt_id) order, keeping the UTC days of accepted attempts.
+ENFORCE_USAGE_LIMIT = f"""
+WITH {ACCOUNTS_CTE},
+att AS (
+  SELECT x.attempt_id, x.account_id, x.attempted_at, x.terms_accepted,
+         date_diff('day', DATE '1970-01-01', CAST(x.attempted_at AS DATE)) AS day,
+         t.activations_limit AS lim, t.usage_window_days AS win
+  FROM (SELECT * FROM activation_attempts QUALIFY row_number() OVER (PARTITION BY attempt_id) = 1) x
+  JOIN accounts a USING (account_id) JOIN product_terms t USING (product_id)
+),
+cons AS (
+  SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY attempted_at, attempt_id) AS k
+  FROM att WHERE terms_accepted
+),
+replay AS (
+  WITH RECURSIVE r(account_id, k, accepted, attempt_id, outcome) AS (
+    SELECT DISTINCT account_id, 0, CAST([] AS BIGINT[]), CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR) FROM cons
+    UNION ALL
+    SELECT r.account_id, r.k + 1,
+           CASE WHEN ok THEN list_append(r.accepted, c.day) ELSE r.accepted END,
+           c.attempt_id, CASE WHEN ok THEN 'activated' ELSE 'usage_limit' END
+    FROM r JOIN cons c ON c.account_id = r.account_id AND c.k = r.k + 1,
+    LATERAL (SELECT c.lim > 0 AND len(list_filter(r.accepted, lambda d: c.day - d < c.win)) < c.lim AS ok) o
+  )
+  SELECT attempt_id, outcome FROM r WHERE k > 0
+)
+SELECT a.attempt_id, a.account_id, a.attempted_at,
+       CASE WHEN NOT a.terms_accepted THEN 'no_consent' ELSE r.outcome END AS outcome
+FROM att a LEFT JOIN replay r USING (attempt_id)
+"""

@@ -53,6 +53,13 @@ CASES = [
     ("insight_messages", ["account_id", "msg_type", "ref", "amount"]),
     ("account_summary", ["account_id"]),
     ("feed_quality_report", ["table_name", "column_name"]),
+    ("simple_interest_quote", ["request_id"]),
+    ("compare_scenarios", ["request_id", "days"]),
+    ("cost_breakdown", ["request_id", "line_no"]),
+    ("fee_disclosure", ["account_id", "line_no"]),
+    ("repayment_calendar", ["account_id"]),
+    ("amount_options", ["debit_id", "position"]),
+    ("enforce_usage_limit", ["attempt_id"]),
 ]
 
 
@@ -68,3 +75,9 @@ def test_report_matches_reference_on_odd_rows(spark, odd_book, name, key):
     df = getattr(queries, name)(spark, odd_book)
     expected = duck_result(odd_book, ref.render(getattr(ref, name.upper()), DEFAULT_AS_OF))
     assert_same(df, expected, key)
+
+
+def test_price_grid_matches_reference(spark, book_small):
+    df = queries.price_grid(spark, book_small)
+    expected = duck_result(book_small, ref.render(ref.PRICE_GRID, DEFAULT_AS_OF))
+    assert_same(df, expected, ["account_id", "amount", "days"])
