@@ -11,7 +11,9 @@ from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bridgeledger.functions.text import norm_key
 from bridgeledger.operators import accounts as acc
 from bridgeledger.sources.feeds import read_feed
 
@@ -53,6 +55,32 @@ class Book:
         """Clean transactions: postings once each, with an amount and a normalised category."""
         return acc.clean_transactions(self.feed("postings"))
 
+    def transactions_where(self, condition) -> DataFrame:
+        """Clean transactions limited to postings that meet ``condition`` (on raw columns).
+
+        Repeated deliveries are exact copies, so filtering before the
+        de-duplication keeps the same rows; the filter then reaches the Parquet
+        scan where it can, and only the matching rows are shuffled.
+        """
+        return acc.clean_transactions(self.feed("postings").where(condition))
+
+    @cached_property
+    def income_rows(self) -> DataFrame:
+        """Clean transactions with category 'income'."""
+        return self.transactions_where(F.col("category").isNotNull() & (norm_key("category") == "income"))
+
+    @cached_property
+    def spend_rows(self) -> DataFrame:
+        """Clean transactions that are spend: money out in a category other than savings."""
+        return self.transactions_where((F.col("amount") < 0) & F.col("category").isNotNull()
+                                       & (norm_key("category") != "savings"))
+
+    @cached_property
+    def savings_rows(self) -> DataFrame:
+        """Clean transactions moving money to savings."""
+        return self.transactions_where((F.col("amount") < 0) & F.col("category").isNotNull()
+                                       & (norm_key("category") == "savings"))
+
     @cached_property
     def debit_orders(self) -> DataFrame:
         return acc.clean_debit_orders(self.feed("debit_orders"))

@@ -173,13 +173,13 @@ def cashflow_calendar(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS
 def predict_inflow(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Forecast date and amount of each account's next income."""
     b = Book(spark, folder, as_of)
-    return cashflow.predict_inflow(b.transactions, b.as_of)
+    return cashflow.predict_inflow(b.income_rows, b.as_of)
 
 
 def inflow_forecast_accuracy(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Inflow forecasts of the feed against the income that arrived."""
     b = Book(spark, folder, as_of)
-    return cashflow.inflow_forecast_accuracy(b.feed("account_snapshots"), b.transactions, b.as_of)
+    return cashflow.inflow_forecast_accuracy(b.feed("account_snapshots"), b.income_rows, b.as_of)
 
 
 def low_balance_alerts(spark: SparkSession, folder: str) -> DataFrame:
@@ -189,17 +189,17 @@ def low_balance_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def spend_vs_last_month(spark: SparkSession, folder: str) -> DataFrame:
     """Category spend per account and month beside the month before."""
-    return insights.spend_vs_last_month(Book(spark, folder).transactions)
+    return insights.spend_vs_last_month(Book(spark, folder).spend_rows)
 
 
 def roundup_savings(spark: SparkSession, folder: str) -> DataFrame:
     """What rounding purchases up to R5 would have saved, per account and month."""
-    return insights.roundup_savings(Book(spark, folder).transactions)
+    return insights.roundup_savings(Book(spark, folder).spend_rows)
 
 
 def savings_milestones(spark: SparkSession, folder: str) -> DataFrame:
     """Transfer at which a quarter's savings reach R5,000."""
-    return insights.savings_milestones(Book(spark, folder).transactions)
+    return insights.savings_milestones(Book(spark, folder).savings_rows)
 
 
 def low_prepaid_reminders(spark: SparkSession, folder: str) -> DataFrame:
@@ -209,12 +209,12 @@ def low_prepaid_reminders(spark: SparkSession, folder: str) -> DataFrame:
 
 def merchant_spend_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Spend, purchases and buyers per merchant and month."""
-    return insights.merchant_spend_monthly(Book(spark, folder).transactions)
+    return insights.merchant_spend_monthly(Book(spark, folder).spend_rows)
 
 
 def approx_spend_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of spend per category and month."""
-    return insights.approx_spend_quantiles(Book(spark, folder).transactions)
+    return insights.approx_spend_quantiles(Book(spark, folder).spend_rows)
 
 
 def approx_distinct_devices(spark: SparkSession, folder: str) -> DataFrame:
@@ -224,7 +224,7 @@ def approx_distinct_devices(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_top_merchants(spark: SparkSession, folder: str) -> DataFrame:
     """Most-bought merchants per month, from a frequent-items sketch."""
-    return insights.approx_top_merchants(Book(spark, folder).transactions)
+    return insights.approx_top_merchants(Book(spark, folder).spend_rows)
 
 
 def new_logins(spark: SparkSession, folder: str) -> DataFrame:
@@ -268,13 +268,13 @@ def alert_volume_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def _settled(spark: SparkSession, folder: str, as_of: date) -> DataFrame:
     b = Book(spark, folder, as_of)
-    return settlement.settled_loans(b.loans, b.transactions, b.terms, b.as_of)
+    return settlement.settled_loans(b.loans, b.income_rows, b.terms, b.as_of)
 
 
 def settle_loans(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Repayment, status and actual cost of each loan."""
     b = Book(spark, folder, as_of)
-    return settlement.settle_loans(b.loans, b.transactions, b.terms, b.as_of)
+    return settlement.settle_loans(b.loans, b.income_rows, b.terms, b.as_of)
 
 
 def repayment_notices(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
@@ -325,10 +325,10 @@ def insight_messages(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_
     month = servicing.last_month(b.as_of)
     return servicing.insight_messages(
         alerts=insights.low_balance_alerts(b.accounts),
-        spend_change=insights.spend_vs_last_month(b.transactions, month),
-        roundups=insights.roundup_savings(b.transactions),
+        spend_change=insights.spend_vs_last_month(b.spend_rows, month),
+        roundups=insights.roundup_savings(b.spend_rows),
         prepaid=insights.low_prepaid_reminders(b.feed("meter_readings")),
-        milestones=insights.savings_milestones(b.transactions),
+        milestones=insights.savings_milestones(b.savings_rows),
         logins=insights.new_logins(b.feed("logins")),
         reschedules=cashflow.reschedule_suggestions(b.debits, b.accounts, b.as_of),
         offers=cashflow.shortfall_offers(b.debits, b.accounts, b.terms, b.as_of),
@@ -344,8 +344,8 @@ def account_summary(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_O
         shortfalls=cashflow.predicted_shortfall(b.debits, b.accounts, b.as_of),
         offers=cashflow.preapproved_offers(b.debits, b.accounts, b.terms, b.as_of),
         usage=activation.usage_count(b.loans, b.accounts, b.terms, b.as_of),
-        inflows=cashflow.predict_inflow(b.transactions, b.as_of),
-        settled=settlement.settled_loans(b.loans, b.transactions, b.terms, b.as_of),
+        inflows=cashflow.predict_inflow(b.income_rows, b.as_of),
+        settled=settlement.settled_loans(b.loans, b.income_rows, b.terms, b.as_of),
     )
 
 
@@ -358,10 +358,10 @@ def feed_quality_report(spark: SparkSession, folder: str) -> DataFrame:
 def escalation_risk_scores(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Escalation risk of open loans and today's activations, learned from settled loans."""
     b = Book(spark, folder, as_of)
-    settled = settlement.settled_loans(b.loans, b.transactions, b.terms, b.as_of)
+    settled = settlement.settled_loans(b.loans, b.income_rows, b.terms, b.as_of)
     activated = activation.decided_quotes(b.requests, b.accounts, b.terms, b.as_of).where(
         "decision = 'activated'")
-    return models.escalation_risk_scores(settled, activated, b.transactions, b.terms, b.as_of)
+    return models.escalation_risk_scores(settled, activated, b.income_rows, b.terms, b.as_of)
 
 
 def shortfall_forecast_model(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
