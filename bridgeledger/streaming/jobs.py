@@ -36,9 +36,11 @@ from bridgeledger.streaming.tables import DELETED, read_keyed, write_batch
 DEFAULT_DELAY = "4 days"
 
 
-def feed_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of feed ``name``: Parquet files named ``name*.parquet`` arriving in ``folder``."""
-    reader = spark.readStream.schema(FEEDS[name]).option("pathGlobFilter", f"{name}*.parquet")
+def feed_stream(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None,
+                files: str | None = None) -> DataFrame:
+    """Stream of feed ``name``: Parquet files arriving in ``folder`` (a path or a glob of folders)
+    whose names match ``files``, by default ``name*.parquet``."""
+    reader = spark.readStream.schema(FEEDS[name]).option("pathGlobFilter", files or f"{name}*.parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
