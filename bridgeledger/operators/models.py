@@ -15,6 +15,7 @@ history before it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
@@ -45,8 +46,17 @@ def _score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 
 def fit_model(rows: DataFrame, features: list[str]) -> PipelineModel:
-    """Fit the scaled logistic regression on rows with the ``features`` columns and ``label``."""
-    return _pipeline(features).fit(rows)
+    """Fit the scaled logistic regression on rows with the ``features`` columns and ``label``.
+
+    The scaler and each optimiser iteration read the training rows again, so they
+    are persisted (memory, spilling to disk) for the fit instead of being rebuilt
+    from the feeds on every pass; a lost block is rebuilt from its lineage.
+    """
+    train = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _pipeline(features).fit(train)
+    finally:
+        train.unpersist()
 
 
 def _income_profile(transactions: DataFrame, as_of) -> DataFrame:
