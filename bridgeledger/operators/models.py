@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from bridgeledger.functions.dates import as_date, month_start
 from bridgeledger.functions.joins import dimension
-from bridgeledger.operators.accounts import income, spend
+from bridgeledger.operators.accounts import income
 
 LOAN_FEATURES = ["amount_d", "days_d", "inflow_days", "planned_overrun", "grace_days_d",
                  "income_days", "income_mean", "amount_to_income"]
@@ -135,15 +135,14 @@ def account_months(snapshots: DataFrame, debits: DataFrame, transactions: DataFr
         snapshots.groupBy("account_id", F.add_months(month_start("snapshot_ts"), 1).alias("month"))
         .agg(F.max_by("current_balance", "snapshot_ts").cast("double").alias("_bal"))
     )
+    # One pass over the transactions gives income, spend (as ``spend`` defines it) and net flow.
+    is_spend = (F.col("amount") < 0) & F.col("category").isNotNull() & (F.col("category") != "savings")
     flows = (
         transactions.groupBy("account_id", F.add_months(month_start("value_date"), 1).alias("month"))
         .agg(F.sum(F.when(F.col("category") == "income", F.col("amount"))).cast("double").alias("income_prev"),
+             F.sum(F.when(is_spend, -F.col("amount"))).cast("double").alias("spend_prev"),
              F.sum("amount").cast("double").alias("net_prev"))
     )
-    spent = (
-        spend(transactions).groupBy("account_id", F.add_months("month", 1).alias("month"))
-        .agg(F.sum("size").cast("double").alias("spend_prev"))
-    )
     due = (
         debits.groupBy("account_id", month_start("due_date").alias("month"))
         .agg(F.sum("amount").cast("double").alias("debits_due"), F.count(F.lit(1)).cast("double").alias("debit_count"))
@@ -151,7 +150,6 @@ def account_months(snapshots: DataFrame, debits: DataFrame, transactions: DataFr
     rows = (
         months.join(bal, ["account_id", "month"], "left")
         .join(flows, ["account_id", "month"], "left")
-        .join(spent, ["account_id", "month"], "left")
         .join(due, ["account_id", "month"], "left")
         .select(
             "account_id", "month",
