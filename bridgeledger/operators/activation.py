@@ -21,7 +21,8 @@ from bridgeledger.operators.pricing import valid_quotes, validated_requests, wit
 from bridgeledger.sources.schemas import MONEY
 
 
-def _decision():
+def decision_column():
+    """'no_consent', 'usage_limit' or 'activated' for a valid request joined to its account and terms."""
     return (
         F.when(~F.col("terms_accepted"), "no_consent")
         .when(F.col("activations_used") >= F.col("activations_limit"), "usage_limit")
@@ -32,12 +33,12 @@ def _decision():
 def activation_decision(requests: DataFrame, accounts: DataFrame, terms: DataFrame) -> DataFrame:
     """Decision of each valid request, judged alone against the account's current state."""
     valid = validated_requests(requests, accounts, terms).where(F.col("status") == "ok")
-    return valid.select("request_id", "account_id", _decision().alias("decision"))
+    return valid.select("request_id", "account_id", decision_column().alias("decision"))
 
 
 def decided_quotes(requests: DataFrame, accounts: DataFrame, terms: DataFrame, as_of) -> DataFrame:
     """Valid requests with their quote, decision and, when activated, the receipt fields."""
-    q = valid_quotes(requests, accounts, terms, as_of).withColumn("decision", _decision())
+    q = valid_quotes(requests, accounts, terms, as_of).withColumn("decision", decision_column())
     activated = F.col("decision") == "activated"
     return q.select(
         "*",

@@ -89,16 +89,17 @@ def with_terms(accounts: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def validated_requests(requests: DataFrame, accounts: DataFrame, terms: DataFrame,
-                       dedupe: bool = True) -> DataFrame:
+                       dedupe: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Requests once each, with defaults filled, their account and terms, and a status.
 
     Requests of unknown accounts give no row.  The status is the first rule broken,
-    in the order amount range, amount step, days range, else 'ok'.
+    in the order amount range, amount step, days range, else 'ok'.  ``keep`` names
+    further request columns to carry along.
     """
     req = (
         (requests.dropDuplicates(["request_id"]) if dedupe else requests)
         .select(
-            "request_id", "account_id",
+            "request_id", "account_id", *keep,
             F.coalesce(F.col("amount"), F.lit(DEFAULT_AMOUNT).cast(MONEY)).cast(MONEY).alias("amount"),
             F.coalesce(F.col("days"), F.lit(DEFAULT_DAYS)).cast("int").alias("days"),
             F.coalesce(F.col("terms_accepted"), F.lit(False)).alias("terms_accepted"),

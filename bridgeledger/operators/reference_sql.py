@@ -691,6 +691,33 @@ FROM decided
 
 # --- servicing views ---------------------------------------------------------------
 
+# Requests per UTC day and channel, from rejection reasons to decisions and the amount activated.
+REQUEST_FUNNEL_DAILY = f"""
+WITH {ACCOUNTS_CTE}, {VALID_CTE},
+dated AS (
+  SELECT c.*, CAST(r.requested_at AS DATE) AS day, lower({_trim('r.channel')}) AS channel,
+         CASE WHEN c.status = 'ok' THEN {_DECISION} END AS decision
+  FROM checked c
+  JOIN (SELECT request_id, requested_at, channel FROM loan_requests
+        QUALIFY row_number() OVER (PARTITION BY request_id) = 1) r USING (request_id)
+),
+quoted_ok AS (
+  SELECT request_id, {quote_sql('amount', 'days', '{as_of}')} FROM checked WHERE status = 'ok'
+)
+SELECT day, channel, count(*) AS requests,
+       count(*) FILTER (WHERE status = 'amount_range') AS amount_range,
+       count(*) FILTER (WHERE status = 'amount_step') AS amount_step,
+       count(*) FILTER (WHERE status = 'days_range') AS days_range,
+       count(*) FILTER (WHERE status = 'ok') AS valid,
+       count(*) FILTER (WHERE q.scenario = 'escalated') AS escalating,
+       count(*) FILTER (WHERE decision = 'no_consent') AS no_consent,
+       count(*) FILTER (WHERE decision = 'usage_limit') AS usage_limit,
+       count(*) FILTER (WHERE decision = 'activated') AS activated,
+       CAST(coalesce(sum(amount) FILTER (WHERE decision = 'activated'), 0) AS DECIMAL(18,2)) AS activated_amount
+FROM dated LEFT JOIN quoted_ok q USING (request_id)
+GROUP BY day, channel
+"""
+
 INSIGHT_MESSAGES = f"""
 SELECT account_id, 'alert' AS msg_type, CAST(NULL AS VARCHAR) AS ref,
        CAST(current_balance AS DECIMAL(18,2)) AS amount FROM ({LOW_BALANCE_ALERTS})

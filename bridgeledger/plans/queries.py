@@ -319,6 +319,12 @@ def activate_bridges(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_
     return requests.activate_bridges(b.requests, b.accounts, b.terms, b.as_of)
 
 
+def request_funnel_daily(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Requests per day and channel, from rejection reasons through decisions to the amount activated."""
+    b = Book(spark, folder, as_of)
+    return requests.request_funnel_daily(b.requests, b.accounts, b.terms, b.as_of)
+
+
 def insight_messages(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Inbox candidates of every message type from the day's account activity."""
     b = Book(spark, folder, as_of)

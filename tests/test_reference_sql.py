@@ -51,6 +51,7 @@ CASES = [
     ("price_requests", ["request_id"]),
     ("activate_bridges", ["request_id"]),
     ("insight_messages", ["account_id", "msg_type", "ref", "amount"]),
+    ("request_funnel_daily", ["day", "channel"]),
     ("account_summary", ["account_id"]),
     ("feed_quality_report", ["table_name", "column_name"]),
     ("simple_interest_quote", ["request_id"]),
