@@ -143,13 +143,21 @@ def approx_spend_quantiles(transactions: DataFrame, accuracy: int = 10_000) -> D
 
 
 def approx_distinct_devices(logins: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per UTC day and town: exact sign-ins, and HyperLogLog estimates of distinct devices and accounts."""
+    """Per UTC day and town: exact sign-ins, and HyperLogLog estimates of distinct devices and accounts.
+
+    Repeated deliveries are dropped by login id first, so the sign-ins are a plain
+    count and each task keeps one pair of sketches per (day, town).  Counting
+    distinct ids in the same aggregation as the sketches would make Spark group by
+    (day, town, login id) first and carry a sketch for every sign-in.
+    """
     return (
         logins
-        .select("login_id", "account_id", "device",
+        .select("login_id", "account_id", "device", "login_at", "location")
+        .dropDuplicates(["login_id"])
+        .select("account_id", "device",
                 utc_date("login_at").alias("day"), norm_key("location").alias("location"))
         .groupBy("day", "location")
-        .agg(F.countDistinct("login_id").alias("logins"),
+        .agg(F.count(F.lit(1)).alias("logins"),
              F.approx_count_distinct("device", rsd).alias("devices"),
              F.approx_count_distinct("account_id", rsd).alias("accounts"))
     )
