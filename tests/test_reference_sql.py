@@ -68,6 +68,7 @@ CASES = [
 def test_report_matches_reference(spark, book_medium, name, key):
     df = getattr(queries, name)(spark, book_medium)
     expected = duck_result(book_medium, ref.render(getattr(ref, name.upper()), DEFAULT_AS_OF))
+    assert len(expected) > 0, f"{name} is empty on the sf0.01 book, so the comparison would prove nothing"
     assert_same(df, expected, key)
 
 
