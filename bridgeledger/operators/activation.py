@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgeledger.functions.dates import as_date, day_index, utc_date
-from bridgeledger.functions.folds import run_rounds
+from bridgeledger.functions.folds import materialize, run_rounds
 from bridgeledger.functions.joins import dimension
 from bridgeledger.operators.pricing import valid_quotes, validated_requests, with_terms
 from bridgeledger.sources.schemas import MONEY
@@ -115,8 +115,10 @@ def enforce_usage_limit(attempts: DataFrame, accounts: DataFrame, terms: DataFra
     ``lim`` accepted days.  State per account is bounded by ``lim`` days.
     """
     base = _attempts_with_limits(attempts, accounts, terms)
-    cands = base.where(F.col("terms_accepted") & (F.col("lim") > 0)).select(
-        "account_id", F.struct("attempted_at", "attempt_id").alias("k"), "day", "lim", "win")
+    # Every round reads the candidates again, so they are computed once (de-duplicated and
+    # joined to the account's limits) instead of being rebuilt from the feeds each round.
+    cands = materialize(base.where(F.col("terms_accepted") & (F.col("lim") > 0)).select(
+        "account_id", F.struct("attempted_at", "attempt_id").alias("k"), "day", "lim", "win"))
 
     def pick(rows: DataFrame) -> DataFrame:
         picked = rows.groupBy("account_id").agg(F.min(F.struct("k", "day", "lim", "recent")).alias("p"))
