@@ -30,7 +30,7 @@ from bridgeledger.operators.pricing import DEFAULT_AMOUNT, DEFAULT_DAYS, with_te
 from bridgeledger.operators.requests import price_requests
 from bridgeledger.sources.schemas import FEEDS, MONEY
 from bridgeledger.streaming import folds
-from bridgeledger.streaming.tables import DELETED, read_keyed, write_batch
+from bridgeledger.streaming.tables import BUCKET, DELETED, account_bucket, read_keyed, write_batch
 
 #: Largest lateness of an event behind the newest one seen.
 DEFAULT_DELAY = "4 days"
@@ -188,15 +188,17 @@ _OFFER_FEEDS = ("debit_orders", "account_snapshots")
 
 
 def start_shortfall_offers(debit_orders: DataFrame, snapshots: DataFrame, terms: DataFrame, as_of, root: str,
-                           checkpoint: str, trigger=None) -> StreamingQuery:
+                           checkpoint: str, trigger=None, buckets: int = 64) -> StreamingQuery:
     """Re-evaluate the shortfall offer of every account touched by new debit orders or snapshots.
 
     Both feeds run as one stream (rows carried as JSON beside their account), so
-    their micro-batches share one sequence.  Each micro-batch lands in raw logs;
-    the accounts it touches are re-evaluated from their whole logged history with
-    the batch operators, and their rows in the offers table are replaced, or
-    marked deleted when the shortfall is gone.  Repeated deliveries are copies and
-    change nothing.
+    their micro-batches share one sequence.  Each micro-batch lands in raw logs
+    partitioned by account bucket; the accounts it touches are re-evaluated from
+    their whole logged history with the batch operators, reading only the buckets
+    they fall in, and their rows in the offers table are replaced, or marked
+    deleted when the shortfall is gone.  Repeated deliveries are copies and change
+    nothing.  The touched bucket numbers (at most ``buckets`` of them) are the only
+    values brought to the driver, to prune the log scan.
     """
     def tagged(df: DataFrame, kind: str) -> DataFrame:
         return df.select("account_id", F.lit(kind).alias("_kind"), F.to_json(F.struct("*")).alias("_row"))
@@ -207,10 +209,11 @@ def start_shortfall_offers(debit_orders: DataFrame, snapshots: DataFrame, terms:
         spark = batch.sparkSession
         for kind in _OFFER_FEEDS:
             rows = batch.where(F.col("_kind") == kind).select(F.from_json("_row", FEEDS[kind]).alias("r")).select("r.*")
-            write_batch(rows, f"{root}/{kind}", batch_id)
+            write_batch(rows, f"{root}/{kind}", batch_id, buckets)
         touched = batch.select("account_id").distinct()
-        debits = _logged(spark, f"{root}/debit_orders", "debit_orders").join(touched, "account_id", "left_semi")
-        snaps = _logged(spark, f"{root}/account_snapshots", "account_snapshots").join(
+        hit = [r[0] for r in touched.select(account_bucket(buckets)).distinct().collect()]
+        debits = _logged(spark, f"{root}/debit_orders", "debit_orders", hit).join(touched, "account_id", "left_semi")
+        snaps = _logged(spark, f"{root}/account_snapshots", "account_snapshots", hit).join(
             touched, "account_id", "left_semi")
         due = acc.scheduled_debits(acc.clean_debit_orders(debits))
         offers = cashflow.shortfall_offers(due, acc.current_accounts(snaps), terms, as_of).select(*OFFER_COLUMNS)
@@ -221,10 +224,11 @@ def start_shortfall_offers(debit_orders: DataFrame, snapshots: DataFrame, terms:
     return _start(w, trigger)
 
 
-def _logged(spark: SparkSession, path: str, name: str) -> DataFrame:
+def _logged(spark: SparkSession, path: str, name: str, buckets: list[int]) -> DataFrame:
+    """Rows of the bucketed log of feed ``name`` in the given account buckets (partitions pruned)."""
     cols = [f.name for f in FEEDS[name].fields]
     try:
-        return spark.read.parquet(path).select(*cols)
+        return spark.read.parquet(path).where(F.col(BUCKET).isin(buckets)).select(*cols)
     except AnalysisException:
         return spark.createDataFrame([], FEEDS[name])
 
