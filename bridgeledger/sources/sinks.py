@@ -1,4 +1,10 @@
-"""Writing results: partitions replaced on rerun, whole tables replaced, incremental merges by key."""
+"""Writing results: partitions replaced on rerun, whole tables replaced, incremental merges by key.
+
+Every writer first asks adaptive execution to rebalance the rows (the
+``rebalance`` hint): output partitions are merged or split to the advisory size,
+so a small daily table is a few files and a large or skewed one is spread evenly,
+whatever partitioning the plan happened to end with.
+"""
 
 from __future__ import annotations
 
@@ -14,6 +20,7 @@ def write_partition(df: DataFrame, path: str, column: str, value) -> None:
     daily job for the same date gives the same table and other dates are untouched.
     """
     (df.withColumn(column, F.lit(str(value)).cast("date") if _is_date(value) else F.lit(value))
+     .hint("rebalance")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))
 
@@ -24,7 +31,7 @@ def _is_date(value) -> bool:
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the whole Parquet table at ``path`` with ``df``."""
-    writer = df.write.mode("overwrite")
+    writer = df.hint("rebalance").write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -48,7 +55,7 @@ def merge_new_rows(df: DataFrame, path: str, key: str, partition_by: list[str] |
     new = df.dropDuplicates([key])
     if existing is not None:
         new = new.join(existing.select(key), key, "left_anti")
-    writer = new.write.mode("append")
+    writer = new.hint("rebalance").write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
