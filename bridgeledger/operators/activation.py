@@ -163,6 +163,8 @@ def loan_limit_audit(loans: DataFrame, terms: DataFrame) -> DataFrame:
     comes from a window over (account, day), so no task sees a whole account.
     """
     t = terms.select("product_id", "activations_limit", "usage_window_days")
+    # Window frames need literal lengths: the distinct usage windows of the product catalogue
+    # (one per product at most) are read once, and each becomes one running count.
     windows = sorted({r["usage_window_days"] for r in t.select("usage_window_days").distinct().collect()})
     per_day = loans.groupBy("account_id", "start_date").agg(F.count(F.lit(1)).alias("n")).withColumn(
         "d", day_index("start_date"))
