@@ -51,10 +51,12 @@ def current_accounts(snapshots: DataFrame) -> DataFrame:
     ).select(*ACCOUNT_COLUMNS)
 
 
-def normalise_transactions(postings: DataFrame) -> DataFrame:
-    """Postings once each by txn_id, category trimmed and lower-cased, merchant trimmed."""
+def normalise_transactions(postings: DataFrame, repeats: bool = True) -> DataFrame:
+    """Postings once each by txn_id, category trimmed and lower-cased, merchant trimmed.
+
+    With ``repeats=False`` the caller has dropped the copies already, as a stream does within its watermark."""
     return (
-        postings.dropDuplicates(["txn_id"])
+        (postings.dropDuplicates(["txn_id"]) if repeats else postings)
         .withColumn("category", norm_key("category"))
         .withColumn("merchant", trim_all("merchant"))
         .select(*TRANSACTION_COLUMNS)

@@ -20,16 +20,16 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgeledger.functions.dates import as_date, month_start
 from bridgeledger.functions.joins import dimension
 from bridgeledger.operators.accounts import income
 
-LOAN_FEATURES = ["amount_d", "days_d", "inflow_days", "planned_overrun", "grace_days_d",
+LOAN_FEATURES = ["amount_d", "days_d", "inflow_known", "inflow_days", "planned_overrun", "grace_days_d",
                  "income_days", "income_mean", "amount_to_income"]
-ACCOUNT_MONTH_FEATURES = ["balance_known", "balance_in", "income_prev", "spend_prev", "net_prev",
+ACCOUNT_MONTH_FEATURES = ["balance_known", "balance_in", "balance_age", "income_prev", "spend_prev", "net_prev",
                           "debits_due", "debit_count"]
 
 
@@ -60,24 +60,30 @@ def fit_model(rows: DataFrame, features: list[str]) -> PipelineModel:
 
 
 def _income_profile(transactions: DataFrame, as_of) -> DataFrame:
-    """Per account: days with income before ``as_of`` and the mean income of such a day."""
+    """Per account: its days with income before ``as_of``, each with that day's income.
+
+    The list has at most one entry per day of history."""
     per_day = (
         income(transactions).where(F.col("value_date") < as_date(as_of))
         .groupBy("account_id", "value_date").agg(F.sum("amount").alias("_day_income"))
     )
-    return per_day.groupBy("account_id").agg(
-        F.count(F.lit(1)).cast("double").alias("income_days"),
-        F.avg("_day_income").cast("double").alias("income_mean"),
-    )
+    return per_day.groupBy("account_id").agg(F.collect_list(F.struct(
+        "value_date", F.col("_day_income").cast("double").alias("amount"))).alias("_incomes"))
 
 
 def _loan_features(rows: DataFrame, profile: DataFrame, terms: DataFrame, start_col: str) -> DataFrame:
+    """Features known when each loan starts: later income doesn't count, and a missing inflow date is a feature."""
     t = dimension(terms.select("product_id", "grace_days"))
-    inflow_days = F.datediff("inflow_date", start_col)
+    inflow_days = F.coalesce(F.datediff("inflow_date", start_col), F.lit(0))
+    earlier = F.filter("_incomes", lambda x: x["value_date"] < F.col(start_col))
+    total = F.aggregate("_earlier", F.lit(0.0), lambda a, x: a + x["amount"])
     return (
         rows.drop("grace_days").join(t, "product_id").join(profile, "account_id", "left")
-        .withColumn("income_days", F.coalesce("income_days", F.lit(0.0)))
-        .withColumn("income_mean", F.coalesce("income_mean", F.lit(0.0)))
+        .withColumn("_earlier", F.coalesce(earlier, F.array().cast("array<struct<value_date: date, amount: double>>")))
+        .withColumn("income_days", F.size("_earlier").cast("double"))
+        .withColumn("income_mean", F.when(F.size("_earlier") > 0, total / F.size("_earlier")).otherwise(0.0))
+        .drop("_incomes", "_earlier")
+        .withColumn("inflow_known", F.col("inflow_date").isNotNull().cast("double"))
         .withColumn("amount_d", F.col("amount").cast("double"))
         .withColumn("days_d", F.col("days").cast("double"))
         .withColumn("grace_days_d", F.col("grace_days").cast("double"))
@@ -115,9 +121,8 @@ def escalation_risk_scores(settled: DataFrame, activated: DataFrame, transaction
     new = activated.select(
         F.col("request_id").alias("ref_id"), F.lit("new").alias("kind"), "account_id", "product_id",
         "amount", "days", "inflow_date", as_date(as_of).alias("start_date"))
-    rows = _loan_features(open_loans.unionByName(new).where(F.col("inflow_date").isNotNull()),
-                          profile, terms, "start_date")
-    past_grace = F.date_add("inflow_date", F.col("grace_days")) < as_date(as_of)
+    rows = _loan_features(open_loans.unionByName(new), profile, terms, "start_date")
+    past_grace = F.coalesce(F.date_add("inflow_date", F.col("grace_days")) < as_date(as_of), F.lit(False))
     risk = F.when((F.col("kind") == "open") & past_grace, F.lit(1.0)).otherwise(F.col("_p"))
     return _score(model, rows).select("ref_id", "kind", "account_id", "product_id", "amount", "days",
                                       risk.alias("escalation_risk"))
@@ -128,12 +133,20 @@ def account_months(snapshots: DataFrame, debits: DataFrame, transactions: DataFr
     """Features of (account, month) rows of ``months``, with label 1 when a bridge started that month
     (label only when ``loans`` is given).
 
-    Balance going into the month is the newest snapshot of the month before;
-    income and spend are those of the month before; debits are those due in the month.
+    Balance going into the month is that of the newest snapshot before it, however old, with its age in
+    months; income and spend are those of the month before; debits are those due in the month.
     """
     bal = (
         snapshots.groupBy("account_id", F.add_months(month_start("snapshot_ts"), 1).alias("month"))
         .agg(F.max_by("current_balance", "snapshot_ts").cast("double").alias("_bal"))
+        .where(F.col("_bal").isNotNull())
+        .select("account_id", "month", F.struct("_bal", F.col("month").alias("_since")).alias("_known"))
+    )
+    # One row per account and month, so an account's window is as short as the history.
+    newest = F.last("_known", ignorenulls=True).over(Window.partitionBy("account_id").orderBy("month"))
+    months = (
+        months.select("account_id", "month", F.lit(True).alias("_asked")).join(bal, ["account_id", "month"], "full")
+        .withColumn("_known", newest).where(F.col("_asked"))
     )
     # One pass over the transactions gives income, spend (as ``spend`` defines it) and net flow.
     is_spend = (F.col("amount") < 0) & F.col("category").isNotNull() & (F.col("category") != "savings")
@@ -148,13 +161,13 @@ def account_months(snapshots: DataFrame, debits: DataFrame, transactions: DataFr
         .agg(F.sum("amount").cast("double").alias("debits_due"), F.count(F.lit(1)).cast("double").alias("debit_count"))
     )
     rows = (
-        months.join(bal, ["account_id", "month"], "left")
-        .join(flows, ["account_id", "month"], "left")
+        months.join(flows, ["account_id", "month"], "left")
         .join(due, ["account_id", "month"], "left")
         .select(
             "account_id", "month",
-            F.col("_bal").isNotNull().cast("double").alias("balance_known"),
-            F.coalesce("_bal", F.lit(0.0)).alias("balance_in"),
+            F.col("_known").isNotNull().cast("double").alias("balance_known"),
+            F.coalesce("_known._bal", F.lit(0.0)).alias("balance_in"),
+            F.coalesce(F.months_between("month", "_known._since"), F.lit(0.0)).alias("balance_age"),
             *[F.coalesce(c, F.lit(0.0)).alias(c)
               for c in ("income_prev", "spend_prev", "net_prev", "debits_due", "debit_count")],
         )

@@ -1,9 +1,8 @@
-"""Scans of the raw feeds, batch and streaming, always with a declared schema."""
+"""Scans of the raw feeds, always with a declared schema."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bridgeledger.sources.schemas import FEEDS
 
@@ -16,24 +15,12 @@ def table_path(folder: str, name: str) -> str:
 def read_feed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read feed ``name`` from ``folder`` with its declared schema.
 
-    Columns missing from the declared schema are an error, so a drifted file fails
+    A declared column that the stored files lack is an error, so a drifted file fails
     the job instead of producing nulls.
     """
-    schema = FEEDS[name]
-    df = spark.read.schema(schema).parquet(table_path(folder, name))
-    return df
-
-
-def read_feed_stream(spark: SparkSession, path: str, name: str,
-                     max_files_per_trigger: int | None = None,
-                     path_glob: str | None = None) -> DataFrame:
-    """Read feed ``name`` as a stream of Parquet files arriving under ``path``."""
-    reader = spark.readStream.schema(FEEDS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if path_glob:
-        reader = reader.option("pathGlobFilter", path_glob)
-    return reader.parquet(path)
+    schema, path = FEEDS[name], table_path(folder, name)
+    require_columns(spark.read.parquet(path), name, schema.names)
+    return spark.read.schema(schema).parquet(path)
 
 
 def require_columns(df: DataFrame, name: str, columns) -> None:
@@ -41,10 +28,3 @@ def require_columns(df: DataFrame, name: str, columns) -> None:
     missing = [c for c in columns if c not in df.columns]
     if missing:
         raise ValueError(f"feed {name!r} lacks expected columns: {', '.join(missing)}")
-
-
-def distinct_records(df: DataFrame, keys) -> DataFrame:
-    """Drop re-delivered copies of a record; rows equal in ``keys`` are exact copies."""
-    return df.dropDuplicates(list(keys))
-
-

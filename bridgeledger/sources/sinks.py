@@ -9,24 +9,16 @@ whatever partitioning the plan happened to end with.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
 def write_partition(df: DataFrame, path: str, column: str, value) -> None:
     """Write ``df`` as the partition ``column=value`` of the Parquet table at ``path``.
 
-    Only that partition is replaced (dynamic partition overwrite), so rerunning a
-    daily job for the same date gives the same table and other dates are untouched.
+    Only that partition is replaced, also by an empty result, so rerunning a daily job for
+    the same date gives the same table and other dates are untouched.
     """
-    (df.withColumn(column, F.lit(str(value)).cast("date") if _is_date(value) else F.lit(value))
-     .hint("rebalance")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(column).parquet(path))
-
-
-def _is_date(value) -> bool:
-    return hasattr(value, "isoformat") and not hasattr(value, "hour")
+    df.drop(column).hint("rebalance").write.mode("overwrite").parquet(f"{path}/{column}={value}")
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -41,8 +33,10 @@ def read_table(spark, path: str) -> DataFrame | None:
     """The Parquet table at ``path``, or None when it has not been written yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
 
 
 def merge_new_rows(df: DataFrame, path: str, key: str, partition_by: list[str] | None = None) -> None:

@@ -82,7 +82,7 @@ def start_quotes(requests: DataFrame, accounts: DataFrame, terms: DataFrame, as_
 def start_transactions_ingest(postings: DataFrame, clean_path: str, quarantine_path: str, checkpoint: str,
                               delay: str = DEFAULT_DELAY, trigger=None) -> list[StreamingQuery]:
     """Load postings once each into the clean table (partitioned by month) and the quarantine."""
-    rows = acc.normalise_transactions(_dedupe(postings, "posted_at", ["txn_id"], delay))
+    rows = acc.normalise_transactions(_dedupe(postings, "posted_at", ["txn_id"], delay), repeats=False)
     clean = rows.where(F.col("amount").isNotNull()).withColumn("month", month_start("value_date"))
     held = rows.where(F.col("amount").isNull())
     return [

@@ -2,7 +2,11 @@
 
 from datetime import date
 
+import pytest
+
 from bridgeledger.plans import jobs, queries
+from bridgeledger.sources.feeds import read_feed
+from bridgeledger.sources.sinks import write_partition
 
 
 def test_price_requests_rerun_replaces_its_partition(spark, book_small, scratch_dir):
@@ -33,3 +37,18 @@ def test_nightly_and_daily_jobs_write_their_tables(spark, book_small, scratch_di
     assert spark.read.parquet(f"{scratch_dir}/loan_status").count() == queries.settle_loans(spark, book_small).count()
     assert spark.read.parquet(f"{scratch_dir}/decisions").count() == queries.activate_bridges(spark, book_small).count()
     assert spark.read.parquet(f"{scratch_dir}/inbox_feed").count() == queries.inbox_feed(spark, book_small).count()
+
+
+def test_an_empty_rerun_clears_its_partition_only(spark, scratch_dir):
+    path = f"{scratch_dir}/table"
+    for day in (1, 2):
+        write_partition(spark.range(3), path, "as_of", date(2026, 2, day))
+    write_partition(spark.range(0), path, "as_of", date(2026, 2, 1))
+    rows = spark.read.parquet(path).collect()
+    assert [(r.id, r.as_of) for r in sorted(rows)] == [(i, date(2026, 2, 2)) for i in range(3)]
+
+
+def test_a_feed_without_an_expected_column_fails(spark, book_small, scratch_dir):
+    spark.read.parquet(f"{book_small}/logins.parquet").drop("device").write.parquet(f"{scratch_dir}/logins.parquet")
+    with pytest.raises(ValueError, match="device"):
+        read_feed(spark, scratch_dir, "logins")

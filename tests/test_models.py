@@ -4,7 +4,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from bridgeledger.operators import models, settlement
+from bridgeledger.operators import activation, models, settlement
 from bridgeledger.plans import queries
 from bridgeledger.plans.book import Book
 
@@ -46,3 +46,17 @@ def test_every_open_loan_is_scored(spark, book_small):
     settled = settlement.settled_loans(b.loans, b.transactions, b.terms, b.as_of)
     scored = queries.escalation_risk_scores(spark, book_small).where("kind = 'open'")
     assert scored.count() == settled.where("NOT repaid").count()
+
+
+def test_every_new_bridge_is_scored(spark, book_medium):
+    b = Book(spark, book_medium)
+    new = activation.decided_quotes(b.requests, b.accounts, b.terms, b.as_of).where("decision = 'activated'")
+    assert new.where("inflow_date IS NULL").count() > 0
+    assert queries.escalation_risk_scores(spark, book_medium).where("kind = 'new'").count() == new.count()
+
+
+def test_old_balances_count(spark, book_medium):
+    b = Book(spark, book_medium)
+    known = b.feed("account_snapshots").where("current_balance IS NOT NULL AND snapshot_ts < DATE'2026-02-01'")
+    scored = queries.shortfall_forecast_model(spark, book_medium)
+    assert scored.where("balance_in <> 0").count() >= 0.95 * known.select("account_id").distinct().count()
