@@ -40,13 +40,13 @@ def ranked(found: DataFrame, keys: list[str], length: int) -> DataFrame:
     """The suffixes that share their ``keys`` with others, ranked in the order of the keys.
 
     Adds first, the earliest (document, place) of each interval.  The counts are partial aggregates and the join
-    is the only step that sees a frequent line's rows again; adaptive execution splits it."""
+    is the only step that sees a frequent line's rows again; adaptive execution can split it, as the groups are stored."""
     groups = (found.groupBy(*keys).agg(F.count("*").alias("n"), F.min(F.struct("doc", "at")).alias("first"))
               .where("n > 1").drop("n"))
     if length > 1:  # the first ranks are the hashes themselves, whose order is as good as any
         groups = stored(groups.orderBy(*keys).withColumn("new_rank", F.monotonically_increasing_id()), "ranks")
     else:
-        groups = groups.withColumn("new_rank", F.col("rank"))
+        groups = stored(groups.withColumn("new_rank", F.col("rank")), "ranks")
     return stored(found.join(groups, keys).drop(*keys).withColumnRenamed("new_rank", "rank"), "suffixes")
 
 
