@@ -66,6 +66,6 @@ def floored_running_total(df: DataFrame, by, chunk: str, order, change: str, sta
     m = F.when(F.col("_m_prev").isNull(), m_here).otherwise(F.least(m_here, F.lit(start) + F.col("_m_prev")))
     return (
         local.join(carry, keys, "inner")
-        .withColumn(out, (s - F.least(F.lit(0), m)).cast("int"))
+        .withColumn(out, s - F.least(F.lit(0), m))
         .drop("_p", "_lm", "_o", "_m_prev")
     )

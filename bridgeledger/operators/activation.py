@@ -3,20 +3,16 @@
 A request is activated when the customer consented and the account has not used
 its allowance.  ``enforce_usage_limit`` replays attempts under "at most L
 activations in any W days", where refused attempts use no quota; because each
-outcome depends on the earlier *accepted* attempts it runs as a greedy fold in
-rounds (see ``bridgeledger.functions.folds``).
+outcome depends on the earlier *accepted* attempts it runs as a fold over each
+account's daily counts.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgeledger.functions.dates import as_date, day_index, utc_date
-from bridgeledger.functions.folds import materialize, run_rounds
-from bridgeledger.functions.joins import dimension
 from bridgeledger.operators.pricing import valid_quotes, validated_requests, with_terms
 from bridgeledger.sources.schemas import MONEY
 
@@ -103,52 +99,44 @@ def _attempts_with_limits(attempts: DataFrame, accounts: DataFrame, terms: DataF
     )
 
 
+def _taken_per_day(consenting: DataFrame) -> DataFrame:
+    """(account_id, day, taken): how many of each day's consenting attempts the limit lets through.
+
+    The rule compares days only, so the fold runs over daily counts: one entry per account and day."""
+    days = (
+        consenting.groupBy("account_id", "day", "lim", "win").agg(F.count(F.lit(1)).alias("n"))
+        .groupBy("account_id", "lim", "win").agg(F.array_sort(F.collect_list(F.struct("day", "n"))).alias("_days"))
+    )
+    none = F.lit(0).cast("long")
+
+    def accept(earlier, today):
+        recent = F.filter(earlier, lambda d: today["day"] - d["day"] < F.col("win"))
+        used = F.aggregate(recent, none, lambda total, d: total + d["taken"])
+        taken = F.greatest(none, F.least(today["n"], F.col("lim") - used))
+        return F.concat(earlier, F.array(F.struct(today["day"].alias("day"), taken.alias("taken"))))
+
+    start = F.array().cast("array<struct<day: int, taken: bigint>>")
+    return days.select("account_id", F.inline(F.aggregate("_days", start, accept)))
+
+
 def enforce_usage_limit(attempts: DataFrame, accounts: DataFrame, terms: DataFrame) -> DataFrame:
     """Outcome of each activation attempt replayed in (attempted_at, attempt_id) order.
 
     'no_consent' without consent; else 'usage_limit' when ``activations_limit``
     earlier activated attempts lie within ``usage_window_days`` days (by UTC date);
-    else 'activated'.  Refused attempts use no quota.
-
-    Each round picks, per account, the first consenting attempt after the last
-    accepted one whose day is at least ``win`` days after the oldest of the last
-    ``lim`` accepted days.  State per account is bounded by ``lim`` days.
+    else 'activated'.  Refused attempts use no quota, so a day's activations are its
+    first consenting attempts, as many as the days before leave free.
     """
     base = _attempts_with_limits(attempts, accounts, terms)
-    # Every round reads the candidates again, so they are computed once (de-duplicated and
-    # joined to the account's limits) instead of being rebuilt from the feeds each round.
-    cands = materialize(base.where(F.col("terms_accepted") & (F.col("lim") > 0)).select(
-        "account_id", F.struct("attempted_at", "attempt_id").alias("k"), "day", "lim", "win"))
-
-    def pick(rows: DataFrame) -> DataFrame:
-        picked = rows.groupBy("account_id").agg(F.min(F.struct("k", "day", "lim", "recent")).alias("p"))
-        recent = F.concat(F.col("p.recent"), F.array(F.col("p.day")))
-        lim = F.col("p.lim")
-        kept = F.slice(recent, F.greatest(F.lit(1), F.size(recent) - lim + 1), lim)
-        return picked.select("account_id", F.col("p.k").alias("last_k"), kept.alias("recent"),
-                             F.col("p.k.attempt_id").alias("attempt_id"))
-
-    first = pick(cands.withColumn("recent", F.array().cast("array<int>")))
-
-    def step(front: DataFrame) -> DataFrame:
-        joined = cands.join(front.select("account_id", "last_k", "recent"), "account_id", "inner")
-        ok = (F.col("k") > F.col("last_k")) & (
-            (F.size("recent") < F.col("lim"))
-            | (F.col("day") - F.element_at("recent", 1) >= F.col("win"))
-        )
-        return pick(joined.where(ok))
-
-    rounds = run_rounds(first, step)
-    accepted = (
-        reduce(DataFrame.unionByName, [r.select("attempt_id") for r in rounds])
-        if rounds else base.sparkSession.createDataFrame([], "attempt_id long")
-    ).withColumn("_acc", F.lit(True))
+    taken = _taken_per_day(base.where("terms_accepted"))
+    in_day = Window.partitionBy("account_id", "day", "terms_accepted").orderBy("attempted_at", "attempt_id")
     return (
-        base.join(accepted, "attempt_id", "left")
+        base.withColumn("_rank", F.row_number().over(in_day))
+        .join(taken, ["account_id", "day"], "left")
         .select(
             "attempt_id", "account_id", "attempted_at",
             F.when(~F.col("terms_accepted"), "no_consent")
-            .when(F.col("_acc").isNotNull(), "activated")
+            .when(F.col("_rank") <= F.col("taken"), "activated")
             .otherwise("usage_limit").alias("outcome"),
         )
     )
@@ -176,7 +164,7 @@ def loan_limit_audit(loans: DataFrame, terms: DataFrame) -> DataFrame:
     w_day = Window.partitionBy("account_id", "start_date").orderBy("loan_id")
     ranked = loans.select("loan_id", "account_id", "product_id", "start_date").withColumn(
         "_rank", F.row_number().over(w_day))
-    joined = ranked.join(per_day, ["account_id", "start_date"]).join(dimension(t), "product_id")
+    joined = ranked.join(per_day, ["account_id", "start_date"]).join(t, "product_id")
     before = F.lit(None)
     for win in windows:
         before = F.when(F.col("usage_window_days") == win, F.col(f"_before_{win}")).otherwise(before)

@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgeledger.functions.dates import as_date, month_start
-from bridgeledger.functions.joins import dimension
 from bridgeledger.operators.accounts import income
 
 LOAN_FEATURES = ["amount_d", "days_d", "inflow_known", "inflow_days", "planned_overrun", "grace_days_d",
@@ -73,7 +72,7 @@ def _income_profile(transactions: DataFrame, as_of) -> DataFrame:
 
 def _loan_features(rows: DataFrame, profile: DataFrame, terms: DataFrame, start_col: str) -> DataFrame:
     """Features known when each loan starts: later income doesn't count, and a missing inflow date is a feature."""
-    t = dimension(terms.select("product_id", "grace_days"))
+    t = terms.select("product_id", "grace_days")
     inflow_days = F.coalesce(F.datediff("inflow_date", start_col), F.lit(0))
     earlier = F.filter("_incomes", lambda x: x["value_date"] < F.col(start_col))
     total = F.aggregate("_earlier", F.lit(0.0), lambda a, x: a + x["amount"])

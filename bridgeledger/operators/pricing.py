@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bridgeledger.functions.dates import as_date
-from bridgeledger.functions.joins import dimension
 from bridgeledger.functions.money import compound_interest, simple_interest
 from bridgeledger.sources.schemas import MONEY
 
@@ -84,8 +83,8 @@ def quote_columns(amount, days, as_of, inflow_date="inflow_date", grace_days="gr
 
 
 def with_terms(accounts: DataFrame, terms: DataFrame) -> DataFrame:
-    """Accounts joined with their product terms (terms broadcast after a size check)."""
-    return accounts.join(dimension(terms), "product_id", "inner")
+    """Accounts joined with their product terms (the planner broadcasts a small catalogue by its file size)."""
+    return accounts.join(terms, "product_id", "inner")
 
 
 def validated_requests(requests: DataFrame, accounts: DataFrame, terms: DataFrame,

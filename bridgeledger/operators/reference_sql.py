@@ -802,8 +802,11 @@ SELECT 'alert' AS alert_type, account_id, CAST(NULL AS BIGINT) AS login_id,
        arg_min(current_balance, snapshot_ts) AS current_balance
 FROM account_snapshots WHERE current_balance < 500 GROUP BY account_id
 UNION ALL
-SELECT 'security', account_id, arg_min(login_id, (login_at, login_id)), NULL
-FROM logins GROUP BY account_id, device, lower({_trim('location')})
+SELECT 'security', account_id, login_id, NULL
+FROM (SELECT account_id, device, lower({_trim('location')}) AS town, arg_min(login_id, (login_at, login_id)) AS login_id
+      FROM logins GROUP BY ALL) f
+WHERE NOT EXISTS (SELECT 1 FROM known_devices k WHERE k.account_id = f.account_id AND k.device = f.device
+                  AND lower({_trim('k.location')}) IS NOT DISTINCT FROM f.town)
 """
 
 # --- pricing views ---------------------------------------------------------------

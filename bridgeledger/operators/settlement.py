@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bridgeledger.functions.dates import as_date, month_start
-from bridgeledger.functions.joins import dimension
 from bridgeledger.operators.accounts import income
 from bridgeledger.operators.pricing import quote_columns
 from bridgeledger.sources.schemas import MONEY
@@ -32,8 +31,7 @@ def settled_loans(loans: DataFrame, transactions: DataFrame, terms: DataFrame, a
         .groupBy("account_id")
         .agg(F.collect_list(F.struct("value_date", "txn_id", "amount")).alias("_inc"))
     )
-    t = dimension(terms.select("product_id", "interest_rate", "standard_rate", "grace_days",
-                               "activation_fee_standard"))
+    t = terms.select("product_id", "interest_rate", "standard_rate", "grace_days", "activation_fee_standard")
     covering = F.filter(
         "_inc", lambda i: (i["value_date"] > F.col("start_date")) & (i["amount"] >= F.col("amount")))
     repay = F.array_min(covering)

@@ -85,7 +85,16 @@ JOURNEY_EVENTS = _schema(
     ("action", _S), ("arg", _I), ("received_at", _TS),
 )
 
-KNOWN_DEVICES = _schema(("account_id", _L), ("device", _S), ("location", _S))
+KNOWN_DEVICES = _schema(("known_id", _L), ("account_id", _L), ("device", _S), ("location", _S))
+
+PINNED_OFFERS = _schema(
+    ("offer_id", _L), ("account_id", _L), ("offer_date", _DT), ("due_date", _DT),
+    ("offer_amount", MONEY), ("offer_days", _I), ("status", _S),
+)
+
+CASUAL_INCOMES = _schema(
+    ("income_id", _L), ("account_id", _L), ("value_date", _DT), ("amount", MONEY), ("kind", _S),
+)
 
 #: Every feed by table name.
 FEEDS = {
@@ -101,6 +110,9 @@ FEEDS = {
     "logins": LOGINS,
     "inbox_events": INBOX_EVENTS,
     "journey_events": JOURNEY_EVENTS,
+    "known_devices": KNOWN_DEVICES,
+    "pinned_offers": PINNED_OFFERS,
+    "casual_incomes": CASUAL_INCOMES,
 }
 
 #: Identity of a delivered record: rows equal in these columns are re-deliveries.
@@ -117,6 +129,9 @@ RECORD_KEYS = {
     "journey_events": ["event_id"],
     "product_terms": ["product_id"],
     "message_templates": ["msg_type"],
+    "known_devices": ["known_id"],
+    "pinned_offers": ["offer_id"],
+    "casual_incomes": ["income_id"],
 }
 
 #: Event-time column of each event feed.
