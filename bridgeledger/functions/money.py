@@ -27,14 +27,3 @@ def simple_interest(principal, rate, days) -> Column:
     """Interest without compounding: p * rate / 100 * days / 365."""
     p = _c(principal).cast("double")
     return p * _c(rate) / F.lit(100.0) * _c(days).cast("double") / F.lit(float(DAYS_PER_YEAR))
-
-
-def floor_zero(col) -> Column:
-    """max(0, x) that keeps a null input null (``greatest`` alone would give 0)."""
-    x = _c(col)
-    return F.when(x.isNotNull(), F.greatest(x, F.lit(0)))
-
-
-def round_up_to(col, step) -> Column:
-    """Smallest multiple of ``step`` that is >= the value."""
-    return F.ceil(_c(col) / _c(step)) * _c(step)

@@ -69,3 +69,20 @@ def floored_running_total(df: DataFrame, by, chunk: str, order, change: str, sta
         .withColumn(out, s - F.least(F.lit(0), m))
         .drop("_p", "_lm", "_o", "_m_prev")
     )
+
+
+def last_known(df: DataFrame, by, chunk: str, order, value: str, out: str) -> DataFrame:
+    """Add column ``out``: the newest non-null ``value`` per ``by`` in (chunk, *order) order, this row included."""
+    by = list(by)
+    keys = by + [chunk]
+    w_local = Window.partitionBy(*keys).orderBy(*_cols(order)).rowsBetween(Window.unboundedPreceding, 0)
+    newest = F.max_by(value, F.when(F.col(value).isNotNull(), F.struct(*_cols(order))))
+    chunks = df.groupBy(*keys).agg(newest.alias("_chunk_last"))
+    w_chunks = Window.partitionBy(*by).orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    carry = chunks.select(*keys, F.last("_chunk_last", ignorenulls=True).over(w_chunks).alias("_carry"))
+    return (
+        df.withColumn("_local_last", F.last(value, ignorenulls=True).over(w_local))
+        .join(carry, keys, "inner")
+        .withColumn(out, F.coalesce("_local_last", "_carry"))
+        .drop("_local_last", "_carry")
+    )

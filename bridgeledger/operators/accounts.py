@@ -7,7 +7,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from bridgeledger.functions.dates import month_start
@@ -51,6 +51,29 @@ def current_accounts(snapshots: DataFrame) -> DataFrame:
     ).select(*ACCOUNT_COLUMNS)
 
 
+HISTORY_STATE = ["product_id", "account_number", "current_balance", "inflow_date", "predicted_inflow",
+                 "buffer_limit", "buffer_available", "activations_used", "status"]
+
+
+def account_history(snapshots: DataFrame) -> DataFrame:
+    """Each account's past states with the time each was valid; the last one has no ``valid_to``.
+
+    A snapshot opens a period unless it repeats the state before it.  Nulls are part of the state.
+    """
+    in_order = Window.partitionBy("account_id").orderBy("valid_from")
+    state = F.struct(*HISTORY_STATE)
+    rows = (
+        snapshots.dropDuplicates(["account_id", "snapshot_ts"])
+        .withColumn("status", norm_key("status"))
+        .select("account_id", F.col("snapshot_ts").alias("valid_from"), state.alias("_state"))
+        .withColumn("_before", F.lag("_state").over(in_order))
+    )
+    return (
+        rows.where(~F.col("_state").eqNullSafe(F.col("_before")))
+        .select("account_id", "valid_from", F.lead("valid_from").over(in_order).alias("valid_to"), "_state.*")
+    )
+
+
 def normalise_transactions(postings: DataFrame, repeats: bool = True) -> DataFrame:
     """Postings once each by txn_id, category trimmed and lower-cased, merchant trimmed.
 
@@ -77,11 +100,6 @@ def quarantined_transactions(postings: DataFrame) -> DataFrame:
     return normalise_transactions(postings).where(F.col("amount").isNull())
 
 
-def with_month(transactions: DataFrame) -> DataFrame:
-    """Add ``month``, the first day of the value date's month (the storage partition)."""
-    return transactions.withColumn("month", month_start("value_date"))
-
-
 def clean_debit_orders(debit_orders: DataFrame) -> DataFrame:
     """Debit orders once each: payee squashed, ``payee_key`` lower-cased, status normalised."""
     return (

@@ -3,11 +3,10 @@
 * ``escalation_risk_scores``: the chance that a bridge runs past its grace days
   and escalates to the standard rate, learned from settled loans and applied to
   loans still open and to requests activated today.
-* ``shortfall_forecast``: the chance that an account needs a bridge in the
-  coming month, learned from past account-months (income and spend of the month
-  before, scheduled debits of the month, balance going into it).
+* ``shortfall_forecast``: the chance that debits exceed an account's balance before
+  its next income, learned from the states of all accounts in past weeks.
 
-Features are built with equi-joins and partial aggregates on (account, month)
+Features are built with equi-joins and partial aggregates on (account, date)
 or account, so every step is a shuffle on bounded keys; training is MLlib's
 distributed logistic regression.  Both functions take ``as_of`` and use only
 history before it.
@@ -15,21 +14,28 @@ history before it.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bridgeledger.functions.dates import as_date, month_start
+from bridgeledger.functions.dates import as_date
 from bridgeledger.operators.accounts import income
 
 LOAN_FEATURES = ["amount_d", "days_d", "inflow_known", "inflow_days", "planned_overrun", "grace_days_d",
                  "income_days", "income_mean", "amount_to_income"]
-ACCOUNT_MONTH_FEATURES = ["balance_known", "balance_in", "balance_age", "income_prev", "spend_prev", "net_prev",
-                          "debits_due", "debit_count"]
+SHORTFALL_FEATURES = ["balance_known", "balance_in", "balance_age", "income_known", "income_mean", "days_to_income",
+                      "debits_due", "due_before_income", "planned_shortfall"]
+
+#: Days ahead in which debits count, and the wait for an income when an account has had none.
+HORIZON_DAYS = 31
+#: Past weeks whose account states train the shortfall model.
+TRAINING_WEEKS = 4
 
 
 def _pipeline(features: list[str]) -> Pipeline:
@@ -127,79 +133,80 @@ def escalation_risk_scores(settled: DataFrame, activated: DataFrame, transaction
                                       risk.alias("escalation_risk"))
 
 
-def account_months(snapshots: DataFrame, debits: DataFrame, transactions: DataFrame, loans: DataFrame | None,
-                   months: DataFrame) -> DataFrame:
-    """Features of (account, month) rows of ``months``, with label 1 when a bridge started that month
-    (label only when ``loans`` is given).
+def _before(rows: DataFrame, moment, dates: list[date]) -> DataFrame:
+    """``rows`` once for each of ``dates`` that ``moment`` lies before, named in ``at``."""
+    at = F.explode(F.array(*[as_date(d) for d in dates]))
+    return rows.withColumn("at", at).where(moment < F.col("at"))
+
 
-    Balance going into the month is that of the newest snapshot before it, however old, with its age in
-    months; income and spend are those of the month before; debits are those due in the month.
+def account_states(snapshots: DataFrame, accounts: DataFrame, debits: DataFrame, incomes: DataFrame,
+                   dates: list[date]) -> DataFrame:
+    """Features of every account at each of ``dates``, from what was known before that day.
+
+    The balance is the newest known one, however old (zero if there was none).  The next income is
+    expected a month after the last.  Debits count if they had been ordered by then.
     """
-    bal = (
-        snapshots.groupBy("account_id", F.add_months(month_start("snapshot_ts"), 1).alias("month"))
-        .agg(F.max_by("current_balance", "snapshot_ts").cast("double").alias("_bal"))
-        .where(F.col("_bal").isNotNull())
-        .select("account_id", "month", F.struct("_bal", F.col("month").alias("_since")).alias("_known"))
+    key = ["account_id", "at"]
+    balances = _before(snapshots.where(F.col("current_balance").isNotNull()), F.col("snapshot_ts"), dates).groupBy(
+        *key).agg(F.max_by("current_balance", "snapshot_ts").cast("double").alias("_balance"),
+                  F.max("snapshot_ts").alias("_since"))
+    earned = _before(incomes, F.col("value_date"), dates).groupBy(*key).agg(
+        F.max("value_date").alias("_last"), F.avg("amount").cast("double").alias("_mean"))
+    states = (
+        accounts.select("account_id", F.explode(F.array(*[as_date(d) for d in dates])).alias("at"))
+        .join(balances, key, "left").join(earned, key, "left")
+        .withColumn("_expected", F.greatest("at", F.coalesce(F.add_months("_last", 1), F.date_add("at", HORIZON_DAYS))))
     )
-    # One row per account and month, so an account's window is as short as the history.
-    newest = F.last("_known", ignorenulls=True).over(Window.partitionBy("account_id").orderBy("month"))
-    months = (
-        months.select("account_id", "month", F.lit(True).alias("_asked")).join(bal, ["account_id", "month"], "full")
-        .withColumn("_known", newest).where(F.col("_asked"))
+    ahead = F.datediff("due_date", "at")
+    due = (
+        _before(debits, F.col("created_at"), dates).where((ahead >= 0) & (ahead < HORIZON_DAYS))
+        .join(states.select(*key, "_expected"), key)
+        .groupBy(*key).agg(F.sum("amount").cast("double").alias("debits_due"),
+                           F.sum(F.when(F.col("due_date") < F.col("_expected"), F.col("amount"))).cast("double")
+                           .alias("due_before_income"))
     )
-    # One pass over the transactions gives income, spend (as ``spend`` defines it) and net flow.
-    is_spend = (F.col("amount") < 0) & F.col("category").isNotNull() & (F.col("category") != "savings")
-    flows = (
-        transactions.groupBy("account_id", F.add_months(month_start("value_date"), 1).alias("month"))
-        .agg(F.sum(F.when(F.col("category") == "income", F.col("amount"))).cast("double").alias("income_prev"),
-             F.sum(F.when(is_spend, -F.col("amount"))).cast("double").alias("spend_prev"),
-             F.sum("amount").cast("double").alias("net_prev"))
+    zero = F.lit(0.0)
+    return states.join(due, key, "left").select(
+        *key,
+        F.col("_balance").isNotNull().cast("double").alias("balance_known"),
+        F.coalesce("_balance", zero).alias("balance_in"),
+        F.coalesce(F.datediff("at", "_since").cast("double"), zero).alias("balance_age"),
+        F.col("_last").isNotNull().cast("double").alias("income_known"),
+        F.coalesce("_mean", zero).alias("income_mean"),
+        F.datediff("_expected", "at").cast("double").alias("days_to_income"),
+        F.coalesce("debits_due", zero).alias("debits_due"),
+        F.coalesce("due_before_income", zero).alias("due_before_income"),
+        (F.coalesce("due_before_income", zero) > F.coalesce("_balance", zero)).cast("double").alias("planned_shortfall"),
     )
-    due = (
-        debits.groupBy("account_id", month_start("due_date").alias("month"))
-        .agg(F.sum("amount").cast("double").alias("debits_due"), F.count(F.lit(1)).cast("double").alias("debit_count"))
+
+
+def shortfall_training_rows(snapshots: DataFrame, accounts: DataFrame, debits: DataFrame, incomes: DataFrame,
+                            as_of) -> DataFrame:
+    """Account states one to four weeks before ``as_of`` with label 1 if the debits due before the income
+    that came next exceeded the balance.  States whose next income hasn't come yet have no label and are left out."""
+    dates = [as_of - timedelta(weeks=w) for w in range(1, TRAINING_WEEKS + 1)]
+    states = account_states(snapshots, accounts, debits, incomes, dates)
+    at = F.explode(F.array(*[as_date(d) for d in dates])).alias("at")
+    came = (
+        incomes.where(F.col("value_date") < as_date(as_of)).select("account_id", "value_date", at)
+        .where(F.col("value_date") >= F.col("at")).groupBy("account_id", "at").agg(F.min("value_date").alias("_next"))
     )
-    rows = (
-        months.join(flows, ["account_id", "month"], "left")
-        .join(due, ["account_id", "month"], "left")
-        .select(
-            "account_id", "month",
-            F.col("_known").isNotNull().cast("double").alias("balance_known"),
-            F.coalesce("_known._bal", F.lit(0.0)).alias("balance_in"),
-            F.coalesce(F.months_between("month", "_known._since"), F.lit(0.0)).alias("balance_age"),
-            *[F.coalesce(c, F.lit(0.0)).alias(c)
-              for c in ("income_prev", "spend_prev", "net_prev", "debits_due", "debit_count")],
-        )
+    due = (
+        debits.select("account_id", "due_date", "amount", at).where(F.col("due_date") >= F.col("at"))
+        .join(came, ["account_id", "at"]).where(F.col("due_date") < F.col("_next"))
+        .groupBy("account_id", "at").agg(F.sum("amount").cast("double").alias("_due"))
     )
-    if loans is None:
-        return rows
-    took = loans.select("account_id", month_start("start_date").alias("month")).distinct().withColumn(
-        "_took", F.lit(1.0))
-    return rows.join(took, ["account_id", "month"], "left").withColumn(
-        "label", F.coalesce("_took", F.lit(0.0)))
-
-
-def shortfall_training_rows(snapshots: DataFrame, debits: DataFrame, transactions: DataFrame,
-                            loans: DataFrame, as_of) -> DataFrame:
-    """Labelled account-months before the valuation month: every account with history in the month before."""
-    a = as_date(as_of)
-    active = (
-        transactions.where(F.col("value_date") < F.trunc(a, "month"))
-        .select("account_id", F.add_months(month_start("value_date"), 1).alias("month"))
-        .where(F.col("month") < F.trunc(a, "month"))
-        .distinct()
+    short = F.coalesce("_due", F.lit(0.0)) > F.greatest("balance_in", F.lit(0.0))
+    return (
+        states.join(came, ["account_id", "at"]).join(due, ["account_id", "at"], "left")
+        .withColumn("label", short.cast("double")).drop("_next", "_due")
     )
-    past = F.col("start_date") < F.trunc(a, "month")
-    return account_months(snapshots, debits, transactions, loans.where(past), active)
-
-
-def shortfall_forecast(snapshots: DataFrame, accounts: DataFrame, debits: DataFrame, transactions: DataFrame,
-                       loans: DataFrame, as_of) -> DataFrame:
-    """Probability per current account of needing a bridge in the valuation month."""
-    train = shortfall_training_rows(snapshots, debits, transactions, loans, as_of)
-    model = fit_model(train, ACCOUNT_MONTH_FEATURES)
-    now = accounts.select("account_id", F.trunc(as_date(as_of), "month").alias("month"))
-    rows = account_months(snapshots, debits, transactions, None, now)
-    return _score(model, rows).select(
-        "account_id", "month", "balance_in", "debits_due", "income_prev",
-        F.col("_p").alias("shortfall_probability"))
+
+
+def shortfall_forecast(snapshots: DataFrame, accounts: DataFrame, debits: DataFrame, incomes: DataFrame,
+                       as_of) -> DataFrame:
+    """Probability per current account that debits exceed the balance before its next income."""
+    model = fit_model(shortfall_training_rows(snapshots, accounts, debits, incomes, as_of), SHORTFALL_FEATURES)
+    now = account_states(snapshots, accounts, debits, incomes, [as_of])
+    return _score(model, now).select("account_id", "balance_in", "debits_due", "due_before_income", "days_to_income",
+                                     F.col("_p").alias("shortfall_probability"))

@@ -927,3 +927,83 @@ SELECT a.attempt_id, a.account_id, a.attempted_at,
        CASE WHEN NOT a.terms_accepted THEN 'no_consent' ELSE r.outcome END AS outcome
 FROM att a LEFT JOIN replay r USING (attempt_id)
 """
+
+# --- lending review --------------------------------------------------------------
+
+ACCOUNT_HISTORY = f"""
+WITH s AS (
+  SELECT DISTINCT account_id, snapshot_ts AS valid_from, product_id, account_number, current_balance, inflow_date,
+         predicted_inflow, buffer_limit, buffer_available, activations_used, lower({_trim('status')}) AS status
+  FROM account_snapshots
+),
+c AS (
+  SELECT *, {{'a': product_id, 'b': account_number, 'c': current_balance, 'd': inflow_date, 'e': predicted_inflow,
+             'f': buffer_limit, 'g': buffer_available, 'h': activations_used, 'i': status}} AS state FROM s
+),
+p AS (
+  SELECT * FROM c
+  WINDOW w AS (PARTITION BY account_id ORDER BY valid_from)
+  QUALIFY row_number() OVER w = 1 OR state IS DISTINCT FROM lag(state) OVER w
+)
+SELECT * EXCLUDE (state), lead(valid_from) OVER (PARTITION BY account_id ORDER BY valid_from) AS valid_to FROM p
+"""
+
+DAILY_ACCRUALS = f"""
+WITH {SETTLED_CTE},
+base AS (
+  SELECT loan_id, product_id, start_date, amount, inflow_date, grace_days, interest_rate, standard_rate,
+         activation_fee_standard, CAST(unnest(range(0, term_days + 1)) AS INTEGER) AS n
+  FROM s1 WHERE term_days > 0
+),
+cost AS (SELECT *, {quote_sql('amount', 'n', 'start_date')} FROM base),
+fixed AS (SELECT * REPLACE (CASE WHEN n = 0 THEN 0 ELSE activation_fee END AS activation_fee) FROM cost),
+earned AS (
+  SELECT *, interest - lag(interest) OVER w AS i, activation_fee - lag(activation_fee) OVER w AS f
+  FROM fixed WINDOW w AS (PARTITION BY loan_id ORDER BY n)
+)
+SELECT CAST(start_date + n AS DATE) AS day, product_id, count(*) AS loans, CAST(sum(amount) AS DECIMAL(18,2)) AS principal,
+       sum(i) AS interest, CAST(sum(f) AS DECIMAL(18,2)) AS fees
+FROM earned WHERE n > 0 GROUP BY ALL
+"""
+
+GRACE_POLICY_IMPACT = f"""
+WITH {SETTLED_CTE},
+tried AS (
+  SELECT s1.* REPLACE (CAST(g.range AS INTEGER) AS grace_days), s1.grace_days AS own FROM s1, range(0, 15) g
+),
+priced AS (SELECT *, {quote_sql('amount', 'term_days', 'start_date')} FROM tried)
+SELECT product_id, grace_days, count(*) AS loans, count_if(end_date > inflow_date + grace_days) AS escalated,
+       sum(interest) AS interest, CAST(sum(activation_fee) AS DECIMAL(18,2)) AS fees, grace_days = own AS is_current
+FROM priced GROUP BY product_id, grace_days, own
+"""
+
+LOANS_AT_START = f"""
+WITH {SETTLED_CTE}
+SELECT s.loan_id, s.account_id, s.start_date, a.current_balance, a.buffer_limit,
+       date_diff('day', CAST(a.snapshot_ts AS DATE), s.start_date) AS balance_age,
+       coalesce((SELECT sum(i.amount) FROM inc i WHERE i.account_id = s.account_id
+                 AND date_diff('day', i.value_date, s.start_date) BETWEEN 1 AND 90), 0) AS income_90d,
+       (SELECT count(*) FROM settled e WHERE e.account_id = s.account_id
+        AND (e.activated_at, e.loan_id) < (s.activated_at, s.loan_id)) AS prior_loans,
+       (SELECT count(*) FROM settled e WHERE e.account_id = s.account_id
+        AND (e.activated_at, e.loan_id) < (s.activated_at, s.loan_id) AND e.status = 'escalated'
+        AND e.inflow_date + e.grace_days < s.start_date) AS prior_escalated,
+       s.repaid, s.status
+FROM settled s ASOF LEFT JOIN account_snapshots a
+  ON a.account_id = s.account_id AND a.snapshot_ts <= s.activated_at
+"""
+
+OFFER_CONVERSION = f"""
+WITH o AS (
+  SELECT DISTINCT offer_id, account_id, offer_date, offer_days, lower({_trim('status')}) AS status
+  FROM pinned_offers WHERE offer_date <= {{as_of}}
+),
+c AS (
+  SELECT *, EXISTS (SELECT 1 FROM bridging_loans b WHERE b.account_id = o.account_id AND b.start_date <= {{as_of}}
+                    AND b.start_date >= offer_date AND b.start_date < offer_date + offer_days) AS done
+  FROM o
+)
+SELECT offer_date, status, count(*) AS offers, count_if(done) AS converted,
+       count_if(NOT done AND offer_date + offer_days > {{as_of}}) AS running, count_if(done) / count(*) AS share
+FROM c GROUP BY ALL
+"""

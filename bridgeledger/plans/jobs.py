@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from bridgeledger.functions.dates import month_start
 from bridgeledger.operators import accounts as acc
-from bridgeledger.operators import activation, cashflow, inbox, requests, settlement
+from bridgeledger.operators import activation, cashflow, inbox, part_payments, requests, settlement
 from bridgeledger.plans import queries
 from bridgeledger.plans.book import DEFAULT_AS_OF, Book
 from bridgeledger.sources.sinks import merge_new_rows, write_partition, write_table
@@ -30,8 +30,24 @@ def load_transactions(spark: SparkSession, folder: str, out: str) -> None:
     """Merge the postings feed into the clean table (partitioned by month) and the quarantine."""
     postings = Book(spark, folder).feed("postings")
     clean = acc.clean_transactions(postings).withColumn("month", month_start("value_date"))
-    merge_new_rows(clean, f"{out}/clean_transactions", "txn_id", ["month"])
-    merge_new_rows(acc.quarantined_transactions(postings), f"{out}/quarantined_transactions", "txn_id")
+    merge_new_rows(clean, f"{out}/clean_transactions", ["txn_id"], ["month"])
+    merge_new_rows(acc.quarantined_transactions(postings), f"{out}/quarantined_transactions", ["txn_id"])
+
+
+def load_accounts(spark: SparkSession, folder: str, out: str) -> None:
+    """Merge the account change feed; keep one current row per account and each account's past states.
+
+    The snapshots themselves are kept, so one that arrives late corrects the periods around it."""
+    merge_new_rows(Book(spark, folder).feed("account_snapshots"), f"{out}/account_snapshots",
+                   ["account_id", "snapshot_ts"])
+    seen = spark.read.parquet(f"{out}/account_snapshots")
+    write_table(acc.current_accounts(seen), f"{out}/accounts")
+    write_table(acc.account_history(seen), f"{out}/account_history")
+
+
+def load_debit_orders(spark: SparkSession, folder: str, out: str) -> None:
+    """Replace the clean debit orders, partitioned by due date."""
+    write_table(Book(spark, folder).debit_orders, f"{out}/debit_orders", ["due_date"])
 
 
 def price_requests(spark: SparkSession, folder: str, out: str, as_of: date = DEFAULT_AS_OF) -> None:
@@ -56,24 +72,45 @@ def activate_bridges(spark: SparkSession, folder: str, out: str, as_of: date = D
 
 
 def daily_shortfall_offers(spark: SparkSession, folder: str, out: str, as_of: date = DEFAULT_AS_OF) -> None:
-    """Store the day's pre-approved offers with their pinned debit."""
+    """Store the day's pre-approved offers with their pinned debit, and an action message for each."""
     b = Book(spark, folder, as_of)
-    write_partition(cashflow.shortfall_offers(b.debits, b.accounts, b.terms, b.as_of),
-                    f"{out}/shortfall_offers", "as_of", b.as_of)
+    offers = cashflow.shortfall_offers(b.debits, b.accounts, b.terms, b.as_of).cache()
+    write_partition(offers, f"{out}/shortfall_offers", "as_of", b.as_of)
+    actions = offers.select("account_id", F.lit("action").alias("msg_type"), F.col("debit_id").cast("string").alias("ref"),
+                            "recipient", F.col("debit_amount").alias("amount"), F.col("due_date").alias("ref_date"))
+    write_partition(inbox.candidate_events(actions, b.as_of), f"{out}/inbox_events/source=offers", "as_of", b.as_of)
+    offers.unpersist()
 
 
 def settle_loans(spark: SparkSession, folder: str, out: str, as_of: date = DEFAULT_AS_OF) -> None:
     """Store each loan's status for the date and its repayment notices."""
     b = Book(spark, folder, as_of)
-    settled = settlement.settled_loans(b.loans, b.transactions, b.terms, b.as_of).cache()
+    settled = settlement.settled_loans(b.loans, b.income_rows, b.terms, b.as_of).cache()
     write_partition(settled.select(*settlement.SETTLEMENT_COLUMNS), f"{out}/loan_status", "as_of", b.as_of)
     write_partition(settlement.repayment_notices(settled), f"{out}/repayment_notices", "as_of", b.as_of)
     settled.unpersist()
 
 
 def insight_messages(spark: SparkSession, folder: str, out: str, as_of: date = DEFAULT_AS_OF) -> None:
-    """Store the day's inbox candidates for the inbox event feed."""
-    write_partition(queries.insight_messages(spark, folder, as_of), f"{out}/inbox_candidates", "as_of", as_of)
+    """Add the day's insights to the inbox event feed; ``daily_shortfall_offers`` adds the action messages."""
+    facts = queries.insight_messages(spark, folder, as_of).where("msg_type <> 'action'").select(
+        "*", F.lit(None).cast("string").alias("recipient"), F.lit(None).cast("date").alias("ref_date"))
+    write_partition(inbox.candidate_events(facts, as_of), f"{out}/inbox_events/source=insights", "as_of", as_of)
+
+
+def settle_loans_partial(spark: SparkSession, folder: str, out: str, as_of: date = DEFAULT_AS_OF) -> None:
+    """Store each loan's balance when incomes repay it in parts, and every payment."""
+    b = Book(spark, folder, as_of)
+    parts = part_payments.payments(b.loans, b.income_rows, b.feed("casual_incomes"), b.as_of).cache()
+    write_partition(part_payments.settle_loans_partial(b.loans, parts, b.terms, b.as_of), f"{out}/loan_balances",
+                    "as_of", b.as_of)
+    write_partition(parts.where("paid_on IS NOT NULL"), f"{out}/loan_payments", "as_of", b.as_of)
+    parts.unpersist()
+
+
+def daily_accruals(spark: SparkSession, folder: str, out: str, as_of: date = DEFAULT_AS_OF) -> None:
+    """Store what each product's loans earned on each day, as known at the date."""
+    write_partition(queries.daily_accruals(spark, folder, as_of), f"{out}/daily_accruals", "as_of", as_of)
 
 
 def inbox_feed(spark: SparkSession, folder: str, out: str, as_of: date = DEFAULT_AS_OF) -> None:
@@ -86,10 +123,14 @@ def inbox_feed(spark: SparkSession, folder: str, out: str, as_of: date = DEFAULT
 
 JOBS = {
     "load_transactions": load_transactions,
+    "load_accounts": load_accounts,
+    "load_debit_orders": load_debit_orders,
     "price_requests": price_requests,
     "activate_bridges": activate_bridges,
     "daily_shortfall_offers": daily_shortfall_offers,
     "settle_loans": settle_loans,
+    "settle_loans_partial": settle_loans_partial,
+    "daily_accruals": daily_accruals,
     "insight_messages": insight_messages,
     "inbox_feed": inbox_feed,
 }
@@ -100,7 +141,7 @@ def main(argv: list[str]) -> None:
         raise SystemExit(f"usage: jobs <{'|'.join(JOBS)}> <book folder> <output root> [YYYY-MM-DD]")
     name, folder, out = argv[:3]
     spark = SparkSession.builder.appName(f"bridgeledger-{name}").getOrCreate()
-    if name == "load_transactions":
+    if name.startswith("load_"):
         JOBS[name](spark, folder, out)
     else:
         JOBS[name](spark, folder, out, date.fromisoformat(argv[3]) if len(argv) > 3 else DEFAULT_AS_OF)

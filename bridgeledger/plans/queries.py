@@ -12,7 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bridgeledger.operators import (
-    activation, cashflow, inbox, insights, journey, models, pricing, requests, servicing, settlement,
+    accounts, activation, cashflow, inbox, insights, journey, lending, models, part_payments, pricing, requests,
+    servicing, settlement,
 )
 from bridgeledger.plans.book import DEFAULT_AS_OF, Book
 
@@ -371,7 +372,43 @@ def escalation_risk_scores(spark: SparkSession, folder: str, as_of: date = DEFAU
 
 
 def shortfall_forecast_model(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Probability per account of needing a bridge this month, learned from past months."""
+    """Probability per account of a shortfall before its next income, learned from past weeks."""
     b = Book(spark, folder, as_of)
-    return models.shortfall_forecast(b.feed("account_snapshots"), b.accounts, b.debits, b.transactions,
-                                     b.loans, b.as_of)
+    return models.shortfall_forecast(b.feed("account_snapshots"), b.accounts, b.debits, b.income_rows, b.as_of)
+
+
+def account_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Past states of each account with the time each was valid."""
+    return accounts.account_history(Book(spark, folder).feed("account_snapshots"))
+
+
+def daily_accruals(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """What the bridges of each product earned on each day."""
+    b = Book(spark, folder, as_of)
+    return lending.daily_accruals(settlement.settled_loans(b.loans, b.income_rows, b.terms, b.as_of), b.terms)
+
+
+def grace_policy_impact(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Escalations, interest and fees under each grace period from 0 to 14 days."""
+    b = Book(spark, folder, as_of)
+    return lending.grace_policy_impact(settlement.settled_loans(b.loans, b.income_rows, b.terms, b.as_of), b.terms)
+
+
+def loans_at_start(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Each bridge with what was known of its account when it was taken, beside how it ended."""
+    b = Book(spark, folder, as_of)
+    settled = settlement.settled_loans(b.loans, b.income_rows, b.terms, b.as_of)
+    return lending.loans_at_start(settled, b.loans, b.feed("account_snapshots"), b.income_rows)
+
+
+def offer_conversion(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Share of pinned offers that a bridge followed within the offer's term, per day and status."""
+    b = Book(spark, folder, as_of)
+    return lending.offer_conversion(b.feed("pinned_offers"), b.loans, b.as_of)
+
+
+def settle_loans_partial(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Balance owed, status and cost of each bridge repaid in parts by several incomes."""
+    b = Book(spark, folder, as_of)
+    parts = part_payments.payments(b.loans, b.income_rows, b.feed("casual_incomes"), b.as_of)
+    return part_payments.settle_loans_partial(b.loans, parts, b.terms, b.as_of)

@@ -39,16 +39,16 @@ def read_table(spark, path: str) -> DataFrame | None:
         raise
 
 
-def merge_new_rows(df: DataFrame, path: str, key: str, partition_by: list[str] | None = None) -> None:
+def merge_new_rows(df: DataFrame, path: str, key: list[str], partition_by: list[str] | None = None) -> None:
     """Append the rows of ``df`` whose ``key`` is not yet in the table at ``path``.
 
     Repeated rows are exact copies, so keeping the first copy of a key is a merge:
     loading the same batch twice, or batches that overlap, leaves each key once.
     """
     existing = read_table(df.sparkSession, path)
-    new = df.dropDuplicates([key])
+    new = df.dropDuplicates(key)
     if existing is not None:
-        new = new.join(existing.select(key), key, "left_anti")
+        new = new.join(existing.select(*key), key, "left_anti")
     writer = new.hint("rebalance").write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

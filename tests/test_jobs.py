@@ -4,8 +4,10 @@ from datetime import date
 
 import pytest
 
+from bridgeledger.operators import inbox
 from bridgeledger.plans import jobs, queries
 from bridgeledger.sources.feeds import read_feed
+from bridgeledger.sources.schemas import FEEDS
 from bridgeledger.sources.sinks import write_partition
 
 
@@ -32,11 +34,39 @@ def test_transaction_load_merges_by_id(spark, book_small, scratch_dir):
 
 
 def test_nightly_and_daily_jobs_write_their_tables(spark, book_small, scratch_dir):
-    for name in ("activate_bridges", "daily_shortfall_offers", "settle_loans", "insight_messages", "inbox_feed"):
+    for name in ("activate_bridges", "daily_shortfall_offers", "settle_loans", "settle_loans_partial", "daily_accruals",
+                 "load_debit_orders", "inbox_feed"):
         jobs.JOBS[name](spark, book_small, scratch_dir)
-    assert spark.read.parquet(f"{scratch_dir}/loan_status").count() == queries.settle_loans(spark, book_small).count()
-    assert spark.read.parquet(f"{scratch_dir}/decisions").count() == queries.activate_bridges(spark, book_small).count()
-    assert spark.read.parquet(f"{scratch_dir}/inbox_feed").count() == queries.inbox_feed(spark, book_small).count()
+    for table, report in (("loan_status", queries.settle_loans), ("decisions", queries.activate_bridges),
+                          ("shortfall_offers", queries.daily_shortfall_offers), ("inbox_feed", queries.inbox_feed),
+                          ("loan_balances", queries.settle_loans_partial), ("debit_orders", queries.clean_debit_orders)):
+        stored, expected = spark.read.parquet(f"{scratch_dir}/{table}"), report(spark, book_small)
+        columns = [c for c in expected.columns if c in stored.columns and dict(expected.dtypes)[c] != "double"]
+        assert columns and _rows(stored.select(columns)) == _rows(expected.select(columns)), table
+
+
+def _rows(df):
+    return sorted(map(str, df.collect()))
+
+
+def test_accounts_and_history_do_not_depend_on_how_snapshots_arrive(spark, book_small, scratch_dir):
+    feed = read_feed(spark, book_small, "account_snapshots")
+    late = feed.snapshot_ts < "2025-08-20"
+    for number, part in enumerate([feed.where(~late), feed.where(late), feed]):
+        part.write.parquet(f"{scratch_dir}/{number}/account_snapshots.parquet")
+        jobs.load_accounts(spark, f"{scratch_dir}/{number}", f"{scratch_dir}/out")
+    assert _rows(spark.read.parquet(f"{scratch_dir}/out/accounts")) == _rows(queries.current_accounts(spark, book_small))
+    assert (_rows(spark.read.parquet(f"{scratch_dir}/out/account_history"))
+            == _rows(queries.account_history(spark, book_small)))
+
+
+def test_messages_reach_the_inbox_feed_once(spark, book_small, scratch_dir):
+    for name in ("daily_shortfall_offers", "insight_messages", "insight_messages"):
+        jobs.JOBS[name](spark, book_small, scratch_dir)
+    events = spark.read.schema(FEEDS["inbox_events"]).parquet(f"{scratch_dir}/inbox_events/*/*")
+    facts = queries.insight_messages(spark, book_small).select("account_id", "msg_type", "amount")
+    assert _rows(events.select("account_id", "msg_type", "amount")) == _rows(facts)
+    assert inbox.throttle_inbox(events).count() == facts.count()
 
 
 def test_an_empty_rerun_clears_its_partition_only(spark, scratch_dir):

@@ -1,5 +1,7 @@
 """The risk models are checked on held-out rows: a fifth of the history, chosen by a hash of its id."""
 
+from datetime import date
+
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
@@ -26,8 +28,16 @@ def test_escalation_model_ranks_held_out_loans(spark, book_medium):
 
 def test_shortfall_model_ranks_held_out_accounts(spark, book_medium):
     b = Book(spark, book_medium)
-    rows = models.shortfall_training_rows(b.feed("account_snapshots"), b.debits, b.transactions, b.loans, b.as_of)
-    assert _held_out_auc(rows, models.ACCOUNT_MONTH_FEATURES, "account_id") > 0.6
+    rows = models.shortfall_training_rows(b.feed("account_snapshots"), b.accounts, b.debits, b.income_rows, b.as_of)
+    assert _held_out_auc(rows, models.SHORTFALL_FEATURES, "account_id") > 0.6
+
+
+def test_features_ignore_what_came_later(spark, book_small):
+    b, then = Book(spark, book_small), date(2026, 1, 11)
+    feeds = b.feed("account_snapshots"), b.debits, b.income_rows
+    cut = [df.where(F.col(c) < F.lit(then)) for df, c in zip(feeds, ("snapshot_ts", "created_at", "value_date"))]
+    whole, past = (models.account_states(s, b.accounts, d, i, [then]) for s, d, i in (feeds, cut))
+    assert whole.exceptAll(past).count() == 0 and whole.where("debits_due > 0").count() > 0
 
 
 @pytest.mark.parametrize("name,key", [("escalation_risk_scores", "ref_id"),

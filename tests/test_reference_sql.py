@@ -61,6 +61,11 @@ CASES = [
     ("repayment_calendar", ["account_id"]),
     ("amount_options", ["debit_id", "position"]),
     ("enforce_usage_limit", ["attempt_id"]),
+    ("account_history", ["account_id", "valid_from"]),
+    ("daily_accruals", ["day", "product_id"]),
+    ("grace_policy_impact", ["product_id", "grace_days"]),
+    ("loans_at_start", ["loan_id"]),
+    ("offer_conversion", ["offer_date", "status"]),
 ]
 
 
