@@ -1,19 +1,21 @@
-"""Benchmark decontamination by latent semantic retrieval.
+"""Benchmark decontamination by common words, with latent semantic likeness.
 
-Benchmark items and windows of the documents are weighted by TF-IDF, with frequencies counted over all
-documents, and projected on the leading singular vectors of the items' matrix.  A randomised SVD finds these:
-a random projection is multiplied by the matrix and its transpose a few times, each time as one distributed
-pass over the items, and the small remainder is decomposed.
+The longest common subsequence of words decides: an item is found in a passage if most of its words follow in
+order, or if fewer do, as in a paraphrase, and the passage also holds the item's answer.  Only passages that can
+pass are compared.  One that lacks at most half of an item's words has some of its rarest ones, so these are
+indexed, and a passage with fewer of them than that leaves is skipped.  No match is lost, however many items there are.
 
-A window whose cosine to an item passes a low threshold is a candidate.  The longest common subsequence of
-words then decides: an item is found if most of its words follow in order, or if fewer do, as in a paraphrase,
-and the passage also holds the item's answer.
+Each find comes with a cosine.  Items and windows of the documents are weighted by TF-IDF, with frequencies
+counted over all documents, and projected on the leading singular vectors of the items' matrix.  A randomised SVD
+finds these: a random projection is multiplied by the matrix and its transpose a few times, each time as one
+distributed pass over the items, and the small remainder is decomposed.
 
 The items are sent to every task in blocks of bounded size; each block is one pass over the documents.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 
@@ -29,7 +31,8 @@ DIMENSIONS = 64
 BLOCK_ITEMS = 20_000
 #: Windows are so many steps of so many words long, and start at every step.
 STEP, STEPS = 16, 3
-MIN_COSINE = 0.2
+#: Words of a document that are looked up at a time; bounds the memory of a task.
+LOOKUP_WORDS = 1 << 16
 #: Share of an item's words that must follow in order: alone, and together with its answer.
 MIN_SHARE, MIN_PARAPHRASE_SHARE = 0.75, 0.5
 PLAIN = bytes(i + 32 if 65 <= i <= 90 else i if i >= 128 or 97 <= i <= 122 or 48 <= i <= 57 else 32 for i in range(256))
@@ -52,6 +55,47 @@ def common_words(item: list[bytes], passage: list[bytes]) -> int:
     return len(item) - state.bit_count()
 
 
+class RareWords:
+    """The rarest words of each item, by word, and how many of them a passage with ``min_share`` of the item has."""
+
+    def __init__(self, items: list[np.ndarray], idf: np.ndarray, min_share: float):
+        self.sizes = np.array([len(ids) for ids in items])
+        self.reach = STEP * STEPS + 2 * self.sizes
+        self.least = np.ones(len(items), np.int64)
+        words, owners = [], []
+        for i, ids in enumerate(items):
+            may_lack = len(ids) - max(1, math.ceil(min_share * len(ids) - 1e-9))
+            kinds, times = np.unique(ids, return_counts=True)
+            order = np.argsort(-idf[kinds], kind="stable")
+            held = np.cumsum(times[order])
+            used = np.searchsorted(held, min(len(ids), may_lack + 1 + len(ids) // 4)) + 1
+            self.least[i] = held[used - 1] - may_lack
+            words.append(kinds[order[:used]])
+            owners.append(np.full(used, i))
+        word = np.concatenate(words)
+        self.items = np.concatenate(owners)[np.argsort(word, kind="stable")]
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(word, minlength=len(idf)))])
+
+    def passages(self, ids: np.ndarray) -> set[tuple[int, int]]:
+        """(item, start of a window) of all passages of a text that can hold ``min_share`` of an item."""
+        found = set()
+        for start in range(0, len(ids), LOOKUP_WORDS):
+            part = ids[start:start + LOOKUP_WORDS + int(self.reach.max())]
+            times = self.starts[part + 1] - self.starts[part]
+            at = np.flatnonzero(times)
+            times = times[at]
+            within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+            width = len(part) + int(self.reach.max())
+            keys = np.sort(self.items[np.repeat(self.starts[part[at]], times) + within] * width + np.repeat(at, times))
+            item = keys // width
+            enough = np.searchsorted(keys, keys + self.reach[item]) - np.arange(len(keys)) >= self.least[item]
+            for i, place in zip(item[enough].tolist(), (keys[enough] % width + start).tolist(), strict=True):
+                size = int(self.sizes[i])
+                first = max(0, (place - STEP * STEPS - size) // STEP + 1)
+                found.update((i, STEP * k) for k in range(first, min(place + size, len(ids) - 1) // STEP + 1))
+        return found
+
+
 class Vocabulary:
     """Words of the items with their inverse document frequencies; other words count as the rarest."""
 
@@ -120,7 +164,15 @@ def singular_vectors(items: DataFrame, vocabulary: Vocabulary, dimensions: int,
     return (basis @ rotation[:, np.argsort(-values)[:dimensions]]).astype(np.float32)
 
 
-def search_block(docs: DataFrame, items: DataFrame, min_cosine: float, min_share: float, min_paraphrase_share: float) -> DataFrame:
+def telling_answer(answer: list[bytes], text: list[bytes], idf: np.ndarray) -> list[bytes]:
+    """``answer``, or the rarest quarter of the item's words in order if it lacks the rarest third."""
+    order = np.argsort(-idf, kind="stable")
+    if answer and {text[i] for i in order[:-(-len(text) // 3)]}.isdisjoint(answer):
+        return [text[i] for i in np.sort(order[:-(-len(text) // 4)])]
+    return answer
+
+
+def search_block(docs: DataFrame, items: DataFrame, guess_answers: bool, min_share: float, min_paraphrase_share: float) -> DataFrame:
     """(doc_id, item_id, cosine, share, answered) for one block of items."""
     spark = docs.sparkSession
     rows = items.toPandas()
@@ -133,47 +185,37 @@ def search_block(docs: DataFrame, items: DataFrame, min_cosine: float, min_share
     ids = [vocabulary.ids(words) for words in texts]
     latent = np.stack([weighted[i].sum(0) / max(float(np.linalg.norm(vocabulary.idf[i])), 1e-9) for i in ids])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+    if guess_answers:
+        answers = [telling_answer(a, t, vocabulary.idf[i]) for a, t, i in zip(answers, texts, ids, strict=True)]
     names = rows["item_id"].to_list()
-    shared = spark.sparkContext.broadcast((vocabulary, weighted, latent, texts, answers, names))
+    kinds_of = [frozenset(words) for words in texts]
+    rare = RareWords(ids, vocabulary.idf, min_paraphrase_share)
+    shared = spark.sparkContext.broadcast((vocabulary, weighted, latent, rare, texts, kinds_of, answers, names))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary, weighted, latent, texts, answers, names = shared.value
-        other = len(vocabulary.index)
+        vocabulary, weighted, latent, rare, texts, kinds_of, answers, names = shared.value
         for batch in batches:
             found = []
             for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
                 words = plain_words(text)
-                if not words:
-                    continue
                 ids = vocabulary.ids(words)
-                starts = np.arange(0, len(ids), STEP)
-                known = np.flatnonzero(ids < other)
-                steps = np.zeros((len(starts), weighted.shape[1]), np.float32)
-                if len(known):
-                    of, first = np.unique(known // STEP, return_index=True)
-                    steps[of] = np.add.reduceat(weighted[ids[known]], first)
-                norms = np.add.reduceat(vocabulary.idf[ids] ** 2, starts)
-                for more in range(1, STEPS):  # sums of neighbouring steps make the windows
-                    if more < len(starts):
-                        tail = len(starts) - more
-                        if more == 1:
-                            windows, squares = steps.copy(), norms.copy()
-                        windows[:tail] += steps[more:]
-                        squares[:tail] += norms[more:]
-                    elif more == 1:
-                        windows, squares = steps, norms
-                cosines = windows @ latent.T / np.sqrt(np.maximum(squares, 1e-9))[:, None]
                 best: dict[int, tuple] = {}
-                for window, item in zip(*np.nonzero(cosines >= min_cosine), strict=True):
+                for item, at in rare.passages(ids):
                     wanted = texts[item]
-                    at = window * STEP
                     passage = words[max(0, at - len(wanted)):at + STEP * STEPS + len(wanted)]
+                    # Each word that the passage lacks is missing once or more.
+                    lacks = len(kinds_of[item]) - len(kinds_of[item].intersection(passage))
+                    if len(wanted) - lacks < min_paraphrase_share * len(wanted):
+                        continue
                     share = common_words(wanted, passage) / len(wanted)
                     if share < min_paraphrase_share:
                         continue
                     answered = bool(answers[item]) and common_words(answers[item], passage) == len(answers[item])
                     if share >= min_share or answered:
-                        best[item] = max(best.get(item, (0,)), (share, answered, float(cosines[window, item])))
+                        window = ids[at:at + STEP * STEPS]
+                        known = weighted[window[window < len(vocabulary.index)]].sum(0)
+                        cosine = float(known @ latent[item] / max(np.linalg.norm(vocabulary.idf[window]), 1e-9))
+                        best[item] = max(best.get(item, (0,)), (share, answered, cosine))
                 found += [(doc_id, names[item], cosine, share, answered) for item, (share, answered, cosine) in best.items()]
             yield pd.DataFrame(found, columns=["doc_id", "item_id", "cosine", "share", "answered"]).astype(
                 {"doc_id": batch["doc_id"].dtype})
@@ -183,12 +225,13 @@ def search_block(docs: DataFrame, items: DataFrame, min_cosine: float, min_share
 
 
 def find(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
-         item_text: str = "text", answer: str | None = None, min_cosine: float = MIN_COSINE, min_share: float = MIN_SHARE,
+         item_text: str = "text", answer: str | None = None, min_share: float = MIN_SHARE,
          min_paraphrase_share: float = MIN_PARAPHRASE_SHARE) -> DataFrame:
     """Benchmark items found in ``docs``: one row (doc_id, item_id, cosine, share, answered) per pair.
 
     share is the part of the item's words that follow in the passage in order; answered whether the passage holds
-    the item's answer, all its words in order.  Without an ``answer`` column the item's last sentence stands for it.
+    the item's answer, all its words in order.  Without an ``answer`` column the item's last sentence stands for it,
+    or its rarest words where that sentence has common words only.
     Null or empty texts match nothing; rows that share an id are searched separately."""
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
     end = F.regexp_extract(F.col(item_text), r"([^.!?\n]+)[.!?\s]*$", 1) if answer is None else F.col(answer)
@@ -202,7 +245,7 @@ def find(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: st
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     parts = [items.where(block == i) for i in range(blocks)]
     return reduce(DataFrame.unionByName, [
-        search_block(rows, part, min_cosine, min_share, min_paraphrase_share) for part in parts if not part.isEmpty()])
+        search_block(rows, part, answer is None, min_share, min_paraphrase_share) for part in parts if not part.isEmpty()])
 
 
 def items_id(items: DataFrame):
