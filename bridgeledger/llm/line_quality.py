@@ -20,12 +20,14 @@ from bridgeledger.llm.storage import stored
 SPACE = r"[ \t\n\x0B\f\r]"
 SYMBOL = r"[#*$%&|<>]"
 
-#: A line is boilerplate if at least so many distinct documents of its host have it ...
+#: A line is boilerplate if at least so many distinct documents of its host have it, however large the host ...
 MIN_DOCUMENTS = 10
-#: ... and at least this share of the host's distinct documents.
+#: ... or, on a small host, at least this share of its distinct documents, and no fewer than LEAST_DOCUMENTS.
 MIN_SHARE = 0.1
-#: Shorter lines are left alone: they meet by chance.
+LEAST_DOCUMENTS = 3
+#: Lines of fewer words meet by chance more often: their limits are SHORT_FACTOR times as high.
 MIN_LINE_WORDS = 4
+SHORT_FACTOR = 5
 #: A document is depleted if boilerplate held more than this share of its words.
 MAX_REMOVED_SHARE = 0.5
 
@@ -67,27 +69,33 @@ def profile(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: s
         F.sort_array(F.transform("windows", lambda h, i: F.struct(h.alias("h"), i.alias("i"))))).alias("ordered"))
     plain = F.translate(F.lower("text"), "0123456789\t\r", "0000000000  ")
     line = F.transform(F.split(plain, "\n"), lambda x, i: F.struct(
-        i.alias("at"), F.xxhash64("host", F.trim(x)).alias("line"), F.size(F.split(F.trim(x), " ")).alias("words")))
+        i.alias("at"), F.xxhash64("host", F.trim(x)).alias("line"), F.size(F.split(F.trim(x), " ")).alias("words"),
+        x.rlike(r"\p{L}").alias("lettered")))
     return ordered.select(
         "doc_id", "host", F.xxhash64("text").alias("content"), F.size("words").cast("long").alias("n_words"),
         F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         F.regexp_count("text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words"), F.col("windows"), F.col("ordered")).alias("n_repeat_words"),
-        F.filter(line, lambda x: x["words"] >= MIN_LINE_WORDS).alias("lines"))
+        # Short lines without a letter are brackets, rules and numbers, which belong to their text.
+        F.transform(F.filter(line, lambda x: (x["words"] >= MIN_LINE_WORDS) | x["lettered"]),
+                    lambda x: x.dropFields("lettered")).alias("lines"))
 
 
 def frequent_lines(profiles: DataFrame, min_documents: int = MIN_DOCUMENTS, min_share: float = MIN_SHARE) -> DataFrame:
-    """(line, keeper): the lines above both limits, and the smallest document id that carries each.
+    """(line, keeper): the lines above either limit, and the smallest document id that carries each.
 
     Counts are partial aggregates, so a line in a third of all documents is reduced in every task."""
-    lines = profiles.select("host", "content", "doc_id", F.explode(F.array_distinct("lines.line")).alias("line"))
-    counted = (lines.groupBy("host", "line", "content").agg(F.min("doc_id").alias("doc_id"))
-               .groupBy("host", "line").agg(F.count("*").alias("documents"), F.min("doc_id").alias("keeper"))
-               .where(F.col("documents") >= min_documents))
+    lines = profiles.select("host", "content", "doc_id", F.inline(F.array_distinct(F.transform(
+        "lines", lambda x: F.struct(x["line"].alias("line"), F.when(x["words"] < MIN_LINE_WORDS, SHORT_FACTOR).otherwise(1).alias("factor"))))))
+    counted = (lines.groupBy("host", "line", "factor", "content").agg(F.min("doc_id").alias("doc_id"))
+               .groupBy("host", "line", "factor").agg(F.count("*").alias("documents"), F.min("doc_id").alias("keeper"))
+               .where(F.col("documents") >= min(LEAST_DOCUMENTS, min_documents) * F.col("factor")))
     hosts = (profiles.groupBy("host", "content").agg(F.count("*").alias("copies"))
              .groupBy("host").agg(F.count("*").alias("of")))
-    return (counted.join(hosts, "host").where(F.col("documents") >= min_share * F.col("of"))
+    return (counted.join(hosts, "host")
+            .where((F.col("documents") >= min_documents * F.col("factor"))
+                   | (F.col("documents") >= min_share * F.col("factor") * F.col("of")))
             .select("line", "keeper"))
 
 
