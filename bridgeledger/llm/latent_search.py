@@ -165,9 +165,10 @@ def singular_vectors(items: DataFrame, vocabulary: Vocabulary, dimensions: int,
 
 
 def telling_answer(answer: list[bytes], text: list[bytes], idf: np.ndarray) -> list[bytes]:
-    """``answer``, or the rarest quarter of the item's words in order if it lacks the rarest third."""
+    """``answer``, or the rarest quarter of the item's words in order if it is the whole item or lacks the
+    rarest third."""
     order = np.argsort(-idf, kind="stable")
-    if answer and {text[i] for i in order[:-(-len(text) // 3)]}.isdisjoint(answer):
+    if answer == text or answer and {text[i] for i in order[:-(-len(text) // 3)]}.isdisjoint(answer):
         return [text[i] for i in np.sort(order[:-(-len(text) // 4)])]
     return answer
 
@@ -231,7 +232,7 @@ def find(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: st
 
     share is the part of the item's words that follow in the passage in order; answered whether the passage holds
     the item's answer, all its words in order.  Without an ``answer`` column the item's last sentence stands for it,
-    or its rarest words where that sentence has common words only.
+    or its rarest words where that sentence is the whole item or has common words only.
     Null or empty texts match nothing; rows that share an id are searched separately."""
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
     end = F.regexp_extract(F.col(item_text), r"([^.!?\n]+)[.!?\s]*$", 1) if answer is None else F.col(answer)

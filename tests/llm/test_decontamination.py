@@ -14,3 +14,12 @@ def test_every_exact_copy_is_found_among_thousands_of_items(spark):
     found = latent_search.find(spark.createDataFrame(rows, "doc_id long, text string").repartition(8),
                                spark.createDataFrame(items, "item_id int, text string")).collect()
     assert {r["doc_id"] for r in found if r["doc_id"] == r["item_id"] and r["share"] == 1} == {i for i, _ in rows}
+
+
+def test_a_paraphrase_of_an_item_of_one_sentence_is_found(spark):
+    words = [f"{a}{b}" for a in "ka lo mi nu".split() for b in "ban dor fel gim hus".split()]
+    changed = [w if i % 5 < 3 else "other" for i, w in enumerate(words)]
+    rows = [(1, " ".join(changed))] + [(i, " ".join(reversed([w for k, w in enumerate(words) if k % 5 > 1]))) for i in range(2, 30)]
+    found = latent_search.find(spark.createDataFrame(rows, "doc_id long, text string"),
+                               spark.createDataFrame([(7, " ".join(words) + ".")], "item_id int, text string")).collect()
+    assert [(r["doc_id"], r["item_id"], r["answered"]) for r in found] == [(1, 7, True)]
