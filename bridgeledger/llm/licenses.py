@@ -1,11 +1,9 @@
 """Licence scan: notices found in documents by their likeness to licence templates.
 
-Texts are normalised to lower-case words.  A candidate passage and a template are compared by the Dice
-coefficient of their word-bigram sets, 2 |A and B| / (|A| + |B|).  That can reach a threshold t only if the
-sizes differ by at most the factor (2 - t) / t, so templates outside these bounds are never compared.
-
-Passages are the whole document, each line, and each run of neighbouring lines in which every line
-shares a telling bigram with some template, since long notices are broken into lines.
+Texts are normalised to lower-case words.  A passage and a template are compared by the Dice coefficient of
+their word-bigram sets, 2 |A and B| / (|A| + |B|).  It reaches a threshold t where the shared bigrams, at 2 - t
+each, outweigh the others, at t each, by t |B|.  So one walk over a template's bigrams in a document finds its best
+passages, of any length, inside a line or across lines.  Where passages overlap, the one that shares most stays.
 """
 
 from __future__ import annotations
@@ -20,6 +18,20 @@ MIN_LIKENESS = 0.8
 PLAIN = bytes(10 if i in b"\n\r" else i + 32 if 65 <= i <= 90 else i if i >= 128 or 97 <= i <= 122 or 48 <= i <= 57 else 32
               for i in range(256))
 
+BSD = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+       "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+       "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+       "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+       "distribution. ")
+BSD_DISCLAIMER = (
+    "This software is provided by the copyright holders and contributors \"as is\" and any express or implied warranties, "
+    "including, but not limited to, the implied warranties of merchantability and fitness for a particular purpose are "
+    "disclaimed. In no event shall the copyright holder or contributors be liable for any direct, indirect, incidental, "
+    "special, exemplary, or consequential damages (including, but not limited to, procurement of substitute goods or services; "
+    "loss of use, data, or profits; or business interruption) however caused and on any theory of liability, whether in "
+    "contract, strict liability, or tort (including negligence or otherwise) arising in any way out of the use of this "
+    "software, even if advised of the possibility of such damage.")
+
 #: Licence identifiers and the notices that announce them.
 NOTICES = [
     ("MIT", "Released under the MIT License."),
@@ -45,7 +57,31 @@ NOTICES = [
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0 Universal."),
     ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
                      "that the following conditions are met"),
+    ("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your "
+                "option) any later version."),
+    ("LGPL-2.1", "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                 "General Public License as published by the Free Software Foundation; either version 2.1 of the License, or "
+                 "(at your option) any later version."),
+    ("LGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser "
+                 "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+                 "your option) any later version."),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("AGPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero "
+                 "General Public License as published by the Free Software Foundation, either version 3 of the License, or (at "
+                 "your option) any later version."),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+                "not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."),
+    ("ISC", "Released under the ISC License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("BSD-2-Clause", BSD + BSD_DISCLAIMER),
+    ("BSD-3-Clause", BSD + "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+                     "promote products derived from this software without specific prior written permission. " + BSD_DISCLAIMER),
 ]
+#: Wording that any licence's notice may have: a passage with nothing else in common names no licence.
+GENERAL = "This project is licensed under the terms of the license. This work is licensed under a license. Released under the"
 
 
 def bigrams(words: list[bytes]) -> set[tuple[bytes, bytes]]:
@@ -53,12 +89,13 @@ def bigrams(words: list[bytes]) -> set[tuple[bytes, bytes]]:
 
 
 class Templates:
-    """Templates by bigram, with the sizes between which each can reach the threshold."""
+    """Templates by bigram, with their sizes."""
 
     def __init__(self, notices: Iterable[tuple[str, str]], min_likeness: float):
         self.min_likeness = min_likeness
         self.of: dict[tuple[bytes, bytes], list[int]] = {}
         self.names, self.sizes = [], []
+        self.general = bigrams(GENERAL.lower().encode().translate(PLAIN).split())
         for name, text in notices:
             found = bigrams(text.encode().translate(PLAIN).split())
             if found:
@@ -66,45 +103,59 @@ class Templates:
                     self.of.setdefault(pair, []).append(len(self.names))
                 self.names.append(name)
                 self.sizes.append(len(found))
-        widest = (2 - min_likeness) / min_likeness
-        self.least, self.most = min(self.sizes, default=0) / widest, max(self.sizes, default=0) * widest
-
-    def best(self, passage: set[tuple[bytes, bytes]]) -> tuple[float, str] | None:
-        """(likeness, name) of the template most like the passage, if it reaches the threshold."""
-        if not self.least <= len(passage) <= self.most:
-            return None
-        shared: dict[int, int] = {}
-        for pair in passage & self.of.keys():
-            for i in self.of[pair]:
-                shared[i] = shared.get(i, 0) + 1
-        found = [(2 * n / (len(passage) + self.sizes[i]), self.names[i]) for i, n in shared.items()]
-        return max((x for x in found if x[0] >= self.min_likeness), key=lambda x: (x[0], x[1]), default=None)
 
-    def scan(self, text: bytes | None) -> list[tuple[int, int, str, float]]:
-        """(first line, last line, name, likeness) of each notice in a text.
-
-        A run of lines is reported as a whole if it is more like a template than its lines are."""
-        found, run = [], []
-
-        def close() -> None:
-            if run:
-                single = [(i, i, hit[1], hit[0]) for i, _, hit in run if hit]
-                whole = self.best(bigrams([w for _, words, _ in run for w in words])) if len(run) > 1 else None
-                if whole and whole[0] > max((x[3] for x in single), default=0):
-                    single = [(run[0][0], run[-1][0], whole[1], whole[0])]
-                found.extend(single)
-                run.clear()
+    def passages(self, template: int, places: list[int], pairs: list[tuple[bytes, bytes]]) -> Iterator[tuple[int, int]]:
+        """(first, last) bigram of the passages like a template, whose bigrams are at ``places``."""
+        cost, wanted = self.min_likeness, self.min_likeness * self.sizes[template] - 1e-9
+        start = 0
+        while start < len(places):
+            first, last, score, best, seen = start, start, 0.0, 0.0, set()
+            for k in range(start, len(places)):
+                if k > first:
+                    score -= cost * (places[k] - places[k - 1] - 1)
+                if score < 0:
+                    if best >= wanted:
+                        break
+                    first, score, best, seen = k, 0.0, 0.0, set()
+                if pairs[places[k]] not in seen:
+                    seen.add(pairs[places[k]])
+                    score += 2 - cost
+                if score > best:
+                    best, last = score, k
+            if best < wanted:
+                return
+            yield places[first], places[last]
+            start = last + 1
 
+    def scan(self, text: bytes | None) -> list[tuple[int, int, str, float]]:
+        """(first line, last line, name, likeness) of each notice in a text."""
+        words, lines = [], []
         for i, line in enumerate((text or b"").translate(PLAIN).split(b"\n")):
-            words = line.split()
-            pairs = bigrams(words)
-            if pairs.isdisjoint(self.of):
-                if words:
-                    close()
+            more = line.split()
+            words += more
+            lines += [i] * len(more)
+        pairs = list(zip(words, words[1:], strict=False))
+        places: dict[int, list[int]] = {}
+        if not self.of.keys().isdisjoint(pairs):
+            for at, pair in enumerate(pairs):
+                for template in self.of.get(pair, ()):
+                    places.setdefault(template, []).append(at)
+        found = []
+        for template, at in places.items():
+            if len(at) * (2 - self.min_likeness) < self.min_likeness * self.sizes[template] - 1e-9:
                 continue
-            run.append((i, words, self.best(pairs)))
-        close()
-        return found
+            for first, last in self.passages(template, at, pairs):
+                passage = set(pairs[first:last + 1])
+                shared = {x for x in passage if template in self.of.get(x, ())}
+                if shared - self.general:
+                    likeness = 2 * len(shared) / (len(passage) + self.sizes[template])
+                    found.append((len(shared), likeness, self.names[template], first, last))
+        taken, kept = bytearray(len(words)), []
+        for _, likeness, name, first, last in sorted(found, reverse=True):
+            if not any(taken[first:last + 2]):
+                taken[first:last + 2] = b"\1" * (last + 2 - first)
+                kept.append((lines[first], lines[last + 1], name, likeness))
+        return sorted(kept)
 
 
 def scan(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", notices: Iterable[tuple[str, str]] = tuple(NOTICES),
