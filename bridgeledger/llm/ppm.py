@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from bridgeledger.llm.tokens import bags, contexts
 
 DEPTH = 4
-#: Labelled texts that the model of a language is fitted on, at most (in expectation).
+#: Distinct labelled texts that the model of a language is fitted on, at most (in expectation).
 TEXTS_PER_LANGUAGE = 400
 LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
@@ -61,9 +61,11 @@ class Trees:
 
 
 def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> dict[str, Trees]:
-    """Trees per language from (text as binary, lang), sampled by a hash of the text to the given bound."""
+    """Trees per language from (text as binary, lang), sampled by a hash of the text to the given bound.
+
+    Copies count once, so a language of few distinct texts is learned from all of them."""
     labelled = labelled.where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count("*").alias("n")).collect()}
+    sizes = {r["lang"]: r["n"] for r in labelled.groupBy("lang").agg(F.count_distinct(F.xxhash64("text")).alias("n")).collect()}
     if not sizes:
         return {}
     part = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, texts_per_language / n))])
@@ -78,7 +80,7 @@ def fit(labelled: DataFrame, texts_per_language: int = TEXTS_PER_LANGUAGE) -> di
                         n[ids] += counts
                     yield pd.DataFrame({"lang": lang, "word": words, "n": n})
 
-    counted = (labelled.where(chance < part[F.col("lang")]).mapInPandas(count, "lang string, word binary, n long")
+    counted = (labelled.where(chance < part[F.col("lang")]).dropDuplicates(["lang", "text"]).mapInPandas(count, "lang string, word binary, n long")
                .groupBy("lang", "word").agg(F.sum("n").alias("n")).toPandas())
     return {lang: Trees(rows["word"].to_list(), rows["n"].to_numpy()) for lang, rows in counted.groupby("lang")}
 
