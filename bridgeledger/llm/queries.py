@@ -11,7 +11,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bridgeledger.llm import context_tree, latent_search, licenses, line_quality, line_runs, ppm, simhash, toxicity, warc, wfst
+from bridgeledger.llm import (
+    context_tree, latent_search, licenses, line_quality, line_runs, link_trust, ppm, simhash, token_alignment, toxicity, warc, wfst,
+)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -22,9 +24,13 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % folds
 
 
-def tokenizer_file() -> str:
-    """The SentencePiece model in the folder named by TOKENIZER_DIR."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+def tokenizer_file(name: str = "piece_bpe_32k.model") -> str:
+    """A tokenizer's file in the folder named by TOKENIZER_DIR; by default the SentencePiece model."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+#: Hosts and paths of which pages are taken or left whatever their links say.
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,3 +82,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of four fifths of them."""
     return toxicity.score(table(spark, folder, "documents"), table(spark, folder, "labels"), fold(5) != 0)
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Byte-level and SentencePiece tokens of every document, aligned with each other."""
+    return token_alignment.align(table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file())
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to take each page, by host rules and link trust."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return link_trust.judge(table(spark, folder, "pages"), rules)
