@@ -90,6 +90,11 @@ def cells(sizes: np.ndarray, starts: np.ndarray) -> np.ndarray:
     return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
+def joined(texts: pa.Array, offsets: np.ndarray, separator: str) -> pa.Array:
+    """One text for each two neighbouring offsets: the texts between them."""
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), texts), separator)
+
+
 class Words:
     """Alignments of single words, each worked out when it is first met."""
 
@@ -103,34 +108,38 @@ class Words:
     def forget(self) -> None:
         self.index: defaultdict[str, int] = defaultdict()
         self.index.default_factory = self.index.__len__
-        self.groups: list[str] = []
+        self.groups = pa.array([], pa.string())  # only where pair counts are given
         self.sums = np.zeros((0, len(COUNTS)), np.int64)
         self.whole = np.zeros(0, bool)
         self.links = np.zeros(0, np.int64)
 
+    def whole_words(self, texts: list[bytes], found_a: list[list[int]], found_b: list[list[int]]) -> np.ndarray:
+        """For which texts both tokenizers give all bytes back."""
+        alike = True
+        for found, output in ((found_a, self.bytes_a), (found_b, self.bytes_b)):
+            given = [b"".join(map(output.__getitem__, ids)) for ids in found]
+            alike = alike and given == texts
+            if not alike:
+                texts = [t if t == g else None for t, g in zip(texts, given, strict=True)]
+        return np.ones(len(texts), bool) if alike else np.array([t is not None for t in texts])
+
     def learn(self, words: list[str]) -> None:
         """Align new words, each with a blank before it."""
-        found_a, found_b = [self.encode_a(" " + w) for w in words], self.encode_b(words)
-        whole = np.zeros(len(words), bool)
-        for i, (word, a, b) in enumerate(zip(words, found_a, found_b, strict=True)):
-            text = (" " + word).encode("utf-8", "replace")
-            if b"".join([self.bytes_a[x] for x in a]) == text == b"".join([self.bytes_b[x] for x in b]):
-                whole[i] = True
-            else:
-                found_a[i] = found_b[i] = []
+        spaced = [" " + w for w in words]
+        found_a, found_b = list(map(self.encode_a, spaced)), self.encode_b(words)
+        whole = self.whole_words([t.encode("utf-8", "replace") for t in spaced], found_a, found_b)
+        for i in np.flatnonzero(~whole).tolist():
+            found_a[i] = found_b[i] = []
         n_a, n_b = (np.fromiter(map(len, f), np.int64, len(f)) for f in (found_a, found_b))
         a, b = (np.fromiter(chain.from_iterable(f), np.int64, n.sum()) for f, n in ((found_a, n_a), (found_b, n_b)))
         end_a, end_b = np.cumsum(self.length_a[a]), np.cumsum(self.length_b[b])
         start_a, start_b = end_a - self.length_a[a], end_b - self.length_b[b]
         # A group closes where both end; words end there too.
         last_a, last_b = np.flatnonzero(np.isin(end_a, end_b, True)) + 1, np.flatnonzero(np.isin(end_b, end_a, True)) + 1
-        text_a, text_b = list(map(str, a.tolist())), list(map(str, b.tolist()))
-        texts, i, j = [], 0, 0
-        for k, m in zip(last_a.tolist(), last_b.tolist(), strict=True):
-            texts.append(",".join(text_a[i:k]) + "|" + ",".join(text_b[j:m]))
-            i, j = k, m
         closed = np.searchsorted(last_a, np.r_[0, np.cumsum(n_a)], side="right")
-        self.groups += [";".join(texts[i:j]) for i, j in zip(closed[:-1].tolist(), closed[1:].tolist(), strict=True)]
+        if self.pairs is not None:
+            sides = [joined(pa.array(ids).cast(pa.string()), np.r_[0, last], ",") for ids, last in ((a, last_a), (b, last_b))]
+            self.groups = pa.concat_arrays([self.groups, joined(pc.binary_join_element_wise(*sides, "|"), closed, ";")])
         # The tokens of b that overlap a token of a lie side by side.
         first = np.searchsorted(end_b, start_a, side="right")
         overlaps = np.searchsorted(start_b, end_a, side="left") - first
@@ -220,11 +229,9 @@ def aligned(texts: DataFrame, make: Callable[[], Words]) -> DataFrame:
             found, text = words.read(batch["text"].to_pylist())
             whole = np.ones(len(batch), bool)
             whole[text[~words.whole[found]]] = False
-            ends = np.cumsum(np.bincount(text, minlength=len(batch))).tolist()
-            names, groups = found.tolist(), []
-            for start, end, good, doc in zip([0, *ends], ends, whole.tolist(), batch["doc"].to_pylist(), strict=False):
-                joined = ";".join([words.groups[w] for w in names[start:end]]) if good else ""
-                groups.append(hashlib.sha256(joined.encode()).hexdigest() if joined and doc is None else joined)
+            ends = np.r_[0, np.cumsum(np.bincount(text, minlength=len(batch)))]
+            groups = [t if t and g else "" for t, g in zip(joined(words.groups.take(pa.array(found)), ends, ";").to_pylist(), whole.tolist(), strict=True)]
+            groups = [hashlib.sha256(t.encode()).hexdigest() if t and d is None else t for t, d in zip(groups, batch["doc"].to_pylist(), strict=True)]
             sums = [np.bincount(text, words.sums[found, i], len(batch)).astype(np.int64) * whole for i in range(len(COUNTS))]
             yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept_columns), *map(pa.array, sums), pa.array(whole), pa.array(groups, pa.string())],
                                              [*kept_columns, *COUNTS, "whole", "groups"])
