@@ -77,9 +77,8 @@ def profile(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", host: s
         F.regexp_count("text", F.lit(SYMBOL)).cast("long").alias("n_symbols"),
         (F.size("full_lines") - F.size(F.array_distinct("full_lines"))).cast("long").alias("n_dup_lines"),
         repeated_words(F.col("words"), F.col("windows"), F.col("ordered")).alias("n_repeat_words"),
-        # Short lines without a letter are brackets, rules and numbers, which belong to their text.
-        F.transform(F.filter(line, lambda x: (x["words"] >= MIN_LINE_WORDS) | x["lettered"]),
-                    lambda x: x.dropFields("lettered")).alias("lines"))
+        # Lines without a letter are brackets, rules and numbers, which belong to their text.
+        F.transform(F.filter(line, lambda x: x["lettered"]), lambda x: x.dropFields("lettered")).alias("lines"))
 
 
 def frequent_lines(profiles: DataFrame, min_documents: int = MIN_DOCUMENTS, min_share: float = MIN_SHARE) -> DataFrame:

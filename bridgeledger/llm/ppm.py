@@ -11,7 +11,6 @@ The models are fitted on a bounded sample of labelled texts for each language; e
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +23,6 @@ from bridgeledger.llm.tokens import bags, contexts
 DEPTH = 4
 #: Distinct labelled texts that the model of a language is fitted on, at most (in expectation).
 TEXTS_PER_LANGUAGE = 400
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 
@@ -101,7 +99,7 @@ def identify(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str =
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            lettered = np.array([t is not None and LETTER.search(t.decode("utf-8", "replace")) is not None
+            lettered = np.array([t is not None and any(map(str.isalpha, t.decode("utf-8", "replace")))
                                  for t in batch["text"]], bool)
             costs = []
             for words, found in bags(batch["text"]) if languages else ():

@@ -45,8 +45,7 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and the text decoded from them."""
-    model = tokenizer_file()
-    return wfst.decode(wfst.encode(table(spark, folder, "documents"), model), model)
+    return wfst.round_trip(table(spark, folder, "documents"), tokenizer_file())
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:

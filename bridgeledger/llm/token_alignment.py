@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 
 from bridgeledger.llm.digests import joined_sha256
 from bridgeledger.llm.storage import stored
+from bridgeledger.llm.tokens import cells, slices
 
 #: Characters of a fragment; longer documents are cut.
 FRAGMENT = 32_000
@@ -85,11 +86,6 @@ def piece_level(model: bytes) -> tuple[Callable[[list[str]], list[list[int]]], l
     return lambda texts: pieces.encode(texts, num_threads=1), output
 
 
-def cells(sizes: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """Indices starts[i] .. starts[i] + sizes[i] - 1 for every i, one after the other."""
-    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
-
-
 def joined(texts: pa.Array, offsets: np.ndarray, separator: str) -> pa.Array:
     """One text for each two neighbouring offsets: the texts between them."""
     return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), texts), separator)
@@ -180,14 +176,6 @@ def remembered(run: str, make: Callable[[], Words]) -> Words:
     return kept(run)["words"]
 
 
-def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of all batches, in pieces of about CHUNK_BYTES of text."""
-    for batch in batches:
-        part = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // CHUNK_BYTES
-        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
-        yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:], strict=False) if b > a)
-
-
 def linked_pairs(texts: DataFrame, make: Callable[[], Words]) -> DataFrame:
     """(doc, pair, n): per chunk of texts, in how many each pair is linked.
 
@@ -196,7 +184,7 @@ def linked_pairs(texts: DataFrame, make: Callable[[], Words]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = remembered(run_id, make)
-        for batch in slices(batches):
+        for batch in slices(batches, CHUNK_BYTES):
             found, text = words.read(batch["text"].to_pylist())
             bad = np.zeros(len(batch), bool)
             bad[text[~words.whole[found]]] = True
@@ -225,7 +213,7 @@ def aligned(texts: DataFrame, make: Callable[[], Words]) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = remembered(run_id, make)
-        for batch in slices(batches):
+        for batch in slices(batches, CHUNK_BYTES):
             found, text = words.read(batch["text"].to_pylist())
             whole = np.ones(len(batch), bool)
             whole[text[~words.whole[found]]] = False

@@ -6,6 +6,8 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text that are tokenised at a time; bounds the memory of a task.
 CHUNK_BYTES = 4 << 20
@@ -69,3 +71,16 @@ def contexts(distinct: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         key |= before << (8 * back)
     sizes = np.fromiter(map(len, distinct), np.int64, len(distinct)) + 1
     return key, np.repeat(np.arange(len(distinct)), sizes)
+
+
+def cells(sizes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """Indices starts[i] .. starts[i] + sizes[i] - 1 for every i, one after the other."""
+    return np.repeat(starts - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
+def slices(batches: Iterable[pa.RecordBatch], size: int, text: str = "text") -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, in pieces of about ``size`` bytes of text."""
+    for batch in batches:
+        part = np.cumsum(pc.fill_null(pc.binary_length(batch[text]), 0).to_numpy(zero_copy_only=False).astype(np.int64)) // size
+        edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+        yield from (batch.slice(a, b - a) for a, b in zip(edges, edges[1:], strict=False) if b > a)

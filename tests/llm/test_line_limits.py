@@ -18,3 +18,10 @@ def test_limits_do_not_rise_with_the_host_and_short_lines_count(spark):
         spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
     assert found[0] == [] and sorted(found[1]) == [1, 2] and found[57] == [1] and found[500] == []
     assert [found[2000 + i] for i in range(5)] == [[], [2], [2], [2], []]
+
+
+def test_lines_without_letters_stay(spark):
+    """Rows of a table of numbers differ although all digits count as one."""
+    rows = [(i, f"{' '.join(f'{i} {j}'.translate(LETTERS) for j in range(60))}\n{i} 12 {i * 7} 3.5 {i + 4} 99", "h") for i in range(30)]
+    found = line_quality.judge(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert all(r["removed_lines"] == [] for r in found)
