@@ -31,8 +31,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """SentencePiece ids of each document, and the text decoded from them."""
-    model = tokenizer_file()
-    return wfst.decode(wfst.encode(docs, model), model)
+    return wfst.round_trip(docs, tokenizer_file())
 
 
 STAGES = [
