@@ -97,19 +97,21 @@ def payee_shortfall_summary(debits: DataFrame, accounts: DataFrame, as_of) -> Da
     )
 
 
-def offers(shortfalls: DataFrame, accounts: DataFrame, terms: DataFrame, as_of) -> DataFrame:
+def offers(shortfalls: DataFrame, accounts: DataFrame, terms: DataFrame, as_of, by=("account_id",)) -> DataFrame:
     """A pre-approved, priced bridge for each account with a shortfall above 0, or the reason
     it cannot be offered.
 
     The amount is the shortfall rounded up to the product's step, at least the
-    minimum; the term runs to the inflow, clamped to the product's range.
+    minimum; the term runs to the inflow, clamped to the product's range.  ``by`` names
+    the columns that tell rows apart, where an account is looked at in several ways.
     """
+    by = list(by)
     acct = with_terms(
-        accounts.select("account_id", "product_id", "inflow_date", "predicted_inflow", "buffer_limit",
+        accounts.select(*by, "product_id", "inflow_date", "predicted_inflow", "buffer_limit",
                         "activations_used"),
         terms,
     )
-    s = shortfalls.where(F.col("shortfall") > 0).select("account_id", "shortfall").join(acct, "account_id")
+    s = shortfalls.where(F.col("shortfall") > 0).select(*by, "shortfall").join(acct, by)
     step = F.col("amount_step")
     amount = F.greatest(F.col("min_amount"), F.ceil(F.col("shortfall") / step) * step).cast(MONEY)
     days = F.least(F.col("max_days"), F.greatest(F.col("min_days"), F.datediff("inflow_date", as_date(as_of))))
@@ -121,7 +123,7 @@ def offers(shortfalls: DataFrame, accounts: DataFrame, terms: DataFrame, as_of)
         .when(F.col("predicted_inflow").isNull() | (F.col("predicted_inflow") < q["total"]), "inflow_too_small")
         .otherwise("approved")
     )
-    return s.select("account_id", "shortfall", "offer_amount", "offer_days",
+    return s.select(*by, "shortfall", "offer_amount", "offer_days",
                     q["scenario"].alias("scenario"), q["total"].alias("total"), status.alias("status"))
 
 

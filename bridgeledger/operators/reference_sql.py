@@ -1007,3 +1007,132 @@ SELECT offer_date, status, count(*) AS offers, count_if(done) AS converted,
        count_if(NOT done AND offer_date + offer_days > {{as_of}}) AS running, count_if(done) / count(*) AS share
 FROM c GROUP BY ALL
 """
+
+# The live inbox ends equal to the batch throttle, with the badge after each accepted message.
+STREAM_INBOX = f"""
+SELECT t.event_id, t.account_id, t.event_time, t.status, t.held,
+       CASE WHEN t.status = 'accepted' THEN u.unread END AS unread
+FROM ({THROTTLE_INBOX}) t LEFT JOIN ({UNREAD_COUNT}) u USING (event_id)
+"""
+
+# The live usage limit ends equal to the batch replay of all attempts.
+STREAM_ACTIVATIONS = ENFORCE_USAGE_LIMIT
+
+# The live session table ends equal to the batch replay.
+STREAM_JOURNEY_STATE = f"""
+SELECT session_id, account_id, page, amount, days, terms_accepted, activations FROM ({JOURNEY_STATE})
+"""
+
+LATE_INCOME_IMPACT = f"""
+WITH {ACCOUNTS_CTE}, {DEBITS_CTE},
+late AS (
+  SELECT a.account_id, a.product_id, a.current_balance, a.predicted_inflow, a.buffer_limit, a.activations_used,
+         CAST(a.inflow_date + CAST(d AS INTEGER) AS DATE) AS inflow_date, CAST(d AS INTEGER) AS delay_days
+  FROM accounts a, range(15) r(d) WHERE a.inflow_date IS NOT NULL
+),
+offer_base AS (
+  SELECT l.*, t.* EXCLUDE (product_id), s.shortfall,
+         CAST(greatest(t.min_amount, ceil(s.shortfall / t.amount_step) * t.amount_step) AS DECIMAL(18,2)) AS offer_amount,
+         CAST(least(t.max_days, greatest(t.min_days, date_diff('day', {{as_of}}, l.inflow_date))) AS INTEGER) AS offer_days
+  FROM late l JOIN product_terms t USING (product_id)
+  JOIN (SELECT l.account_id, l.delay_days, sum(d.amount) - any_value(l.current_balance) AS shortfall
+        FROM late l JOIN debits d ON d.account_id = l.account_id AND d.due_date >= {{as_of}} AND d.due_date < l.inflow_date
+        GROUP BY ALL) s ON s.account_id = l.account_id AND s.delay_days = l.delay_days AND s.shortfall > 0
+),
+priced AS (SELECT *, {quote_sql('offer_amount', 'offer_days', '{as_of}')} FROM offer_base),
+judged AS (
+  SELECT *, activations_used < activations_limit AND offer_amount <= buffer_limit AND predicted_inflow >= total AS approved FROM priced
+)
+SELECT g.product_id, g.delay_days, count(j.account_id) AS short_accounts,
+       CAST(coalesce(sum(j.shortfall), 0) AS DECIMAL(18,2)) AS shortfall, count_if(coalesce(j.approved, false)) AS approved,
+       CAST(coalesce(sum(j.offer_amount) FILTER (j.approved), 0) AS DECIMAL(18,2)) AS offered
+FROM (SELECT DISTINCT product_id, delay_days FROM late) g LEFT JOIN judged j USING (product_id, delay_days) GROUP BY ALL
+"""
+
+RUN_OUT_DATES = f"""
+WITH {ACCOUNTS_CTE}, {DEBITS_CTE}, {SPEND_CTE},
+daily AS (
+  SELECT account_id, CAST(round(sum(size) / 90, 2) AS DECIMAL(18,2)) AS daily_spend FROM spend s
+  WHERE {{as_of}} - value_date BETWEEN 1 AND 90 AND NOT EXISTS (
+    SELECT 1 FROM debits d WHERE d.account_id = s.account_id
+      AND d.payee_key = lower(regexp_replace(s.merchant, '[\\s\\p{{Z}}]+', ' ', 'g')))
+  GROUP BY account_id
+),
+days AS (
+  SELECT a.account_id, a.inflow_date, coalesce(y.daily_spend, 0) AS daily_spend, CAST({{as_of}} + CAST(k AS INTEGER) AS DATE) AS day,
+         a.current_balance - coalesce(y.daily_spend, 0) * (k + 1) - coalesce((
+           SELECT sum(amount) FROM debits d WHERE d.account_id = a.account_id AND d.due_date BETWEEN {{as_of}} AND {{as_of}} + CAST(k AS INTEGER)), 0) AS balance
+  FROM accounts a LEFT JOIN daily y USING (account_id), range(400) r(k)
+  WHERE a.current_balance IS NOT NULL AND {{as_of}} + CAST(k AS INTEGER) < a.inflow_date
+)
+SELECT account_id, inflow_date, CAST(daily_spend AS DECIMAL(18,2)) AS daily_spend, min(day) FILTER (balance < 0) AS run_out_date,
+       CAST(arg_max(balance, day) AS DECIMAL(18,2)) AS balance_before_inflow
+FROM days GROUP BY ALL
+"""
+
+FUNDING_FORECAST = f"""
+WITH {ACCOUNTS_CTE}, offers AS ({DAILY_SHORTFALL_OFFERS}), {SETTLED_CTE},
+owed AS (
+  SELECT a.inflow_date AS day, s.* EXCLUDE (scenario, rate, interest, activation_fee, total, term_days, status),
+         CAST(date_diff('day', s.start_date, a.inflow_date) AS INTEGER) AS term_days
+  FROM settled s JOIN accounts a USING (account_id) WHERE NOT s.repaid AND a.inflow_date >= {{as_of}}
+),
+repaid AS (SELECT day, total FROM (SELECT *, {quote_sql('amount', 'term_days', 'start_date')} FROM owed)),
+flows AS (
+  SELECT due_date AS day, offer_amount AS paid_out, 0.0 AS offers_repaid, 0.0 AS loans_repaid FROM offers WHERE status = 'approved'
+  UNION ALL SELECT a.inflow_date, 0, o.total, 0 FROM offers o JOIN accounts a USING (account_id) WHERE o.status = 'approved'
+  UNION ALL SELECT day, 0, 0, total FROM repaid
+),
+days AS (
+  SELECT CAST({{as_of}} + CAST(k AS INTEGER) AS DATE) AS day, CAST(coalesce(sum(paid_out), 0) AS DECIMAL(18,2)) AS paid_out,
+         CAST(coalesce(sum(offers_repaid), 0) AS DOUBLE) AS offers_repaid, CAST(coalesce(sum(loans_repaid), 0) AS DOUBLE) AS loans_repaid
+  FROM range(30) r(k) LEFT JOIN flows f ON f.day = {{as_of}} + CAST(k AS INTEGER) GROUP BY k
+)
+SELECT *, sum(offers_repaid + loans_repaid - CAST(paid_out AS DOUBLE)) OVER (ORDER BY day) AS position FROM days
+"""
+
+MONTHLY_STATEMENTS = f"""
+WITH {SETTLED_CTE},
+moved AS (
+  SELECT account_id, value_date AS day, greatest(amount, 0) AS money_in, greatest(-amount, 0) AS money_out,
+         0 AS borrowed, 0.0::DOUBLE AS repaid, 0.0::DOUBLE AS interest, 0 AS fees FROM transactions
+  UNION ALL SELECT account_id, start_date, 0, 0, amount, 0, 0, 0 FROM settled
+  UNION ALL SELECT account_id, end_date, 0, 0, 0, total, interest, activation_fee FROM settled WHERE repaid
+),
+months AS (
+  SELECT account_id, date_trunc('month', day)::DATE AS month, CAST(sum(money_in) AS DECIMAL(18,2)) AS money_in,
+         CAST(sum(money_out) AS DECIMAL(18,2)) AS money_out, CAST(sum(borrowed) AS DECIMAL(18,2)) AS borrowed,
+         sum(repaid) AS repaid, sum(interest) AS interest, CAST(sum(fees) AS DECIMAL(18,2)) AS fees
+  FROM moved WHERE day < date_trunc('month', {{as_of}}) GROUP BY ALL
+)
+SELECT m.*, (SELECT arg_max_null(current_balance, snapshot_ts) FROM account_snapshots s
+             WHERE s.account_id = m.account_id AND s.snapshot_ts < m.month + INTERVAL 1 MONTH) AS closing_balance
+FROM months m
+"""
+
+DELIVER_MESSAGES = f"""
+WITH facts AS ({INSIGHT_MESSAGES}), {THROTTLE_CTE},
+older AS (
+  SELECT l.account_id, lower({_trim('e.msg_type')}) AS msg_type, l.event_id, l.event_time
+  FROM labelled l JOIN msgs e USING (event_id) WHERE l.status = 'accepted' AND l.event_time < {{as_of}}
+),
+ranked AS (
+  SELECT account_id, msg_type, ref, row_number() OVER (PARTITION BY account_id ORDER BY list_position(
+           ['security', 'alert', 'suggestion', 'reminder', 'achievement', 'insight', 'tip'], msg_type), ref) AS place
+  FROM facts WHERE msg_type <> 'action'
+),
+items AS (
+  SELECT account_id, msg_type, NULL::BIGINT AS event_id, ref, 0 AS old, place, NULL::TIMESTAMP AS event_time FROM ranked r
+  WHERE place + (SELECT count(*) FROM older o WHERE o.account_id = r.account_id) <= 15
+  UNION ALL SELECT account_id, msg_type, event_id, NULL, 1, 0, event_time FROM older
+),
+listed AS (
+  SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY old, place, event_time DESC, event_id DESC) AS slot FROM items
+),
+shown AS (
+  SELECT account_id, slot, CASE WHEN slot <= 3 THEN 'Recent' ELSE 'Earlier' END AS section, msg_type, event_id, ref FROM listed WHERE slot <= 6
+  UNION ALL SELECT account_id, 3.5, 'Today', msg_type, NULL, ref FROM facts WHERE msg_type = 'action'
+)
+SELECT account_id, CAST(row_number() OVER (PARTITION BY account_id ORDER BY slot) AS INTEGER) AS position, section, msg_type, event_id, ref
+FROM shown
+"""

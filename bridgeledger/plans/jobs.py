@@ -13,7 +13,7 @@ Run one from the command line::
 from __future__ import annotations
 
 import sys
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,7 @@ from bridgeledger.operators import accounts as acc
 from bridgeledger.operators import activation, cashflow, inbox, part_payments, requests, settlement
 from bridgeledger.plans import queries
 from bridgeledger.plans.book import DEFAULT_AS_OF, Book
-from bridgeledger.sources.sinks import merge_new_rows, write_partition, write_table
+from bridgeledger.sources.sinks import merge_new_rows, read_table, write_partition, write_table
 
 
 def load_transactions(spark: SparkSession, folder: str, out: str) -> None:
@@ -114,13 +114,43 @@ def daily_accruals(spark: SparkSession, folder: str, out: str, as_of: date = DEF
 
 
 def inbox_feed(spark: SparkSession, folder: str, out: str, as_of: date = DEFAULT_AS_OF) -> None:
-    """Replace every account's visible inbox."""
+    """Replace every account's visible inbox, with the messages that the daily jobs have added to the feed."""
     b = Book(spark, folder, as_of)
-    sections = inbox.inbox_sections(inbox.render_messages(b.feed("inbox_events"), b.templates))
+    events = b.feed("inbox_events")
+    added = read_table(spark, f"{out}/inbox_events")
+    if added is not None:
+        events = events.unionByName(added.select(events.columns))
+    sections = inbox.inbox_sections(inbox.render_messages(events, b.templates))
     feed = inbox.inbox_feed(sections, cashflow.shortfall_offers(b.debits, b.accounts, b.terms, b.as_of))
     write_table(feed, f"{out}/inbox_feed")
 
 
+def deliver_messages(spark: SparkSession, folder: str, out: str, as_of: date = DEFAULT_AS_OF) -> None:
+    """Store the day's messages that entered the inboxes, and what each account then sees.
+
+    Earlier deliveries count towards a full inbox; a rerun replaces its own."""
+    facts = queries.insight_messages(spark, folder, as_of).cache()
+    delivered = read_table(spark, f"{out}/delivered_messages")
+    held = inbox.held_messages(Book(spark, folder, as_of).feed("inbox_events"), as_of, delivered).cache()
+    entering = inbox.entering_messages(facts, held).cache()
+    write_table(inbox.shown_inbox(entering, held, facts), f"{out}/shown_inbox")
+    write_partition(entering, f"{out}/delivered_messages", "as_of", as_of)
+    for table in (facts, held, entering):
+        table.unpersist()
+
+
+def funding_forecast(spark: SparkSession, folder: str, out: str, as_of: date = DEFAULT_AS_OF) -> None:
+    """Store the forecast of money lent and repaid for the date."""
+    write_partition(queries.funding_forecast(spark, folder, as_of), f"{out}/funding_forecast", "as_of", as_of)
+
+
+def monthly_statements(spark: SparkSession, folder: str, out: str, as_of: date = DEFAULT_AS_OF) -> None:
+    """Store the statements of the month before the date's; a rerun replaces that month's."""
+    month = (as_of.replace(day=1) - timedelta(days=1)).replace(day=1)
+    statements = queries.monthly_statements(spark, folder, as_of).where(F.col("month") == month)
+    write_partition(statements, f"{out}/monthly_statements", "month", month)
+
+
 JOBS = {
     "load_transactions": load_transactions,
     "load_accounts": load_accounts,
@@ -133,6 +163,9 @@ JOBS = {
     "daily_accruals": daily_accruals,
     "insight_messages": insight_messages,
     "inbox_feed": inbox_feed,
+    "deliver_messages": deliver_messages,
+    "funding_forecast": funding_forecast,
+    "monthly_statements": monthly_statements,
 }
 
 

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bridgeledger.operators import (
-    accounts, activation, cashflow, inbox, insights, journey, lending, models, part_payments, pricing, requests,
+    accounts, activation, cashflow, inbox, insights, journey, lending, models, outlook, part_payments, pricing, requests,
     servicing, settlement,
 )
 from bridgeledger.plans.book import DEFAULT_AS_OF, Book
@@ -412,3 +412,37 @@ def settle_loans_partial(spark: SparkSession, folder: str, as_of: date = DEFAULT
     b = Book(spark, folder, as_of)
     parts = part_payments.payments(b.loans, b.income_rows, b.feed("casual_incomes"), b.as_of)
     return part_payments.settle_loans_partial(b.loans, parts, b.terms, b.as_of)
+
+
+def deliver_messages(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The inbox each account sees once the day's messages are in, most urgent first."""
+    facts = insight_messages(spark, folder, as_of)
+    held = inbox.held_messages(Book(spark, folder, as_of).feed("inbox_events"), as_of)
+    return inbox.shown_inbox(inbox.entering_messages(facts, held), held, facts)
+
+
+def late_income_impact(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Shortfalls and offers if everyone's next income came up to two weeks late."""
+    b = Book(spark, folder, as_of)
+    return outlook.late_income_impact(b.debits, b.accounts, b.terms, b.as_of)
+
+
+def run_out_dates(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """The day on which each account's money runs out before its next income."""
+    b = Book(spark, folder, as_of)
+    return outlook.run_out_dates(b.accounts, b.debits, b.spend_rows, b.as_of)
+
+
+def funding_forecast(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Money that the lender pays out and gets back on each of the next 30 days."""
+    b = Book(spark, folder, as_of)
+    return outlook.funding_forecast(
+        cashflow.shortfall_offers(b.debits, b.accounts, b.terms, b.as_of),
+        settlement.settled_loans(b.loans, b.income_rows, b.terms, b.as_of), b.accounts, b.terms, b.as_of)
+
+
+def monthly_statements(spark: SparkSession, folder: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Each account's statement for every past month."""
+    b = Book(spark, folder, as_of)
+    return outlook.monthly_statements(
+        b.transactions, settlement.settled_loans(b.loans, b.income_rows, b.terms, b.as_of), b.feed("account_snapshots"), b.as_of)

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.utils import AnalysisException
 
 from bridgeledger.functions.dates import day_index, month_start, utc_date
 from bridgeledger.functions.text import norm_key
@@ -29,8 +28,9 @@ from bridgeledger.operators.inbox import DEFAULT_START
 from bridgeledger.operators.pricing import DEFAULT_AMOUNT, DEFAULT_DAYS, with_terms
 from bridgeledger.operators.requests import price_requests
 from bridgeledger.sources.schemas import FEEDS, MONEY
+from bridgeledger.sources.sinks import read_table
 from bridgeledger.streaming import folds
-from bridgeledger.streaming.tables import DELETED, read_keyed, write_batch
+from bridgeledger.streaming.tables import COMPACT_EVERY, DELETED, compact, lookup, read_keyed, write_batch
 
 #: Largest lateness of an event behind the newest one seen.
 DEFAULT_DELAY = "4 days"
@@ -59,9 +59,12 @@ def _to_files(df: DataFrame, path: str, checkpoint: str, trigger, partition_by=N
     return _start(w.outputMode("append"), trigger)
 
 
-def _to_keyed(df: DataFrame, path: str, checkpoint: str, trigger, transform) -> StreamingQuery:
+def _to_keyed(df: DataFrame, path: str, checkpoint: str, trigger, transform, key: list[str],
+              order: list[str]) -> StreamingQuery:
     def each(batch: DataFrame, batch_id: int) -> None:
         write_batch(transform(batch), path, batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            compact(batch.sparkSession, path, batch_id, key, order)
     w = df.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _start(w, trigger)
 
@@ -74,9 +77,11 @@ def _dedupe(df: DataFrame, event_time: str, key: list[str], delay: str) -> DataF
 
 def start_quotes(requests: DataFrame, accounts: DataFrame, terms: DataFrame, as_of, path: str,
                  checkpoint: str, delay: str = DEFAULT_DELAY, trigger=None) -> StreamingQuery:
-    """Price each request once, when first seen, against static accounts and terms; append quotes."""
+    """Price each request once, when first seen, against static accounts and terms; append quotes.
+
+    The accounts are worked out once, when the stream starts."""
     deduped = _dedupe(requests, "requested_at", ["request_id"], delay)
-    return _to_files(price_requests(deduped, accounts, terms, as_of, dedupe=False), path, checkpoint, trigger)
+    return _to_files(price_requests(deduped, lookup(accounts, "accounts"), terms, as_of, dedupe=False), path, checkpoint, trigger)
 
 
 def start_transactions_ingest(postings: DataFrame, clean_path: str, quarantine_path: str, checkpoint: str,
@@ -97,6 +102,10 @@ def read_clean_transactions(spark: SparkSession, clean_path: str) -> DataFrame:
 
 ACCOUNT_STATE_COLUMNS = ["account_id", "snapshot_ts", "product_id", "current_balance", "inflow_date",
                          "predicted_inflow", "buffer_limit", "activations_used", "status"]
+#: Key and order of the keyed tables.
+ACCOUNT_STATE_KEY = ["account_id"], ["snapshot_ts"]
+PREPAID_KEY = ["meter_id"], ["read_at", "reading_id"]
+JOURNEY_KEY = ["session_id"], ["seq"]
 
 
 def start_account_state(snapshots: DataFrame, path: str, checkpoint: str, trigger=None) -> StreamingQuery:
@@ -104,11 +113,11 @@ def start_account_state(snapshots: DataFrame, path: str, checkpoint: str, trigge
     whatever order snapshots arrive in."""
     def newest(batch: DataFrame) -> DataFrame:
         return acc.current_accounts(batch).select(*ACCOUNT_STATE_COLUMNS)
-    return _to_keyed(snapshots, path, checkpoint, trigger, newest)
+    return _to_keyed(snapshots, path, checkpoint, trigger, newest, *ACCOUNT_STATE_KEY)
 
 
 def read_account_state(spark: SparkSession, path: str) -> DataFrame:
-    return read_keyed(spark, path, ["account_id"], ["snapshot_ts"]).select(*ACCOUNT_STATE_COLUMNS)
+    return read_keyed(spark, path, *ACCOUNT_STATE_KEY).select(*ACCOUNT_STATE_COLUMNS)
 
 
 PREPAID_COLUMNS = ["meter_id", "account_id", "reading_id", "read_at", "units"]
@@ -124,63 +133,50 @@ def start_low_prepaid(readings: DataFrame, path: str, checkpoint: str, delay: st
             .select("meter_id", *[F.col(f"_r.{c}").alias(c) for c in PREPAID_COLUMNS[1:]])
         )
     deduped = _dedupe(readings, "read_at", ["reading_id"], delay)
-    return _to_keyed(deduped, path, checkpoint, trigger, latest)
+    return _to_keyed(deduped, path, checkpoint, trigger, latest, *PREPAID_KEY)
 
 
 def read_low_prepaid(spark: SparkSession, path: str, threshold: float = 50.0) -> DataFrame:
     """Meters whose latest reading is below ``threshold``; a meter that rose to it has left."""
-    latest = read_keyed(spark, path, ["meter_id"], ["read_at", "reading_id"])
+    latest = read_keyed(spark, path, *PREPAID_KEY)
     return latest.where(F.col("units") < F.lit(threshold).cast(MONEY)).select(*PREPAID_COLUMNS)
 
 
-def start_alerts(snapshots: DataFrame, logins: DataFrame, balance_path: str, login_path: str,
-                 checkpoint: str, threshold: float = 500.0, delay: str = DEFAULT_DELAY,
-                 trigger=None) -> list[StreamingQuery]:
-    """Low-balance alerts (first low snapshot per account) and first sign-ins per account, device
-    and location, each kept once in a keyed table."""
-    def first_low(batch: DataFrame) -> DataFrame:
-        return (
-            batch.where(F.col("current_balance") < F.lit(threshold).cast(MONEY))
-            .groupBy("account_id")
-            .agg(F.min_by("current_balance", "snapshot_ts").alias("current_balance"),
-                 F.min("snapshot_ts").alias("snapshot_ts"))
-        )
-
-    def first_login(batch: DataFrame) -> DataFrame:
-        return (
-            batch.withColumn("location", norm_key("location"))
-            .groupBy("account_id", "device", "location")
-            .agg(F.min(F.struct("login_at", "login_id")).alias("_f"))
-            .select("account_id", "device", "location", "_f.login_at", "_f.login_id")
-        )
-
-    snaps = _dedupe(snapshots, "snapshot_ts", ["account_id", "snapshot_ts"], delay)
-    ins = _dedupe(logins, "login_at", ["login_id"], delay)
-    return [
-        _to_keyed(snaps, balance_path, f"{checkpoint}/balance", trigger, first_low),
-        _to_keyed(ins, login_path, f"{checkpoint}/logins", trigger, first_login),
-    ]
-
-
-def read_alerts(spark: SparkSession, balance_path: str, login_path: str, known: DataFrame) -> DataFrame:
-    """Alerts so far: 'alert' per account with a low balance (its first low snapshot), 'security' per
-    first sign-in of a device and location not in ``known``."""
-    low = spark.read.parquet(balance_path).groupBy("account_id").agg(
-        F.min_by("current_balance", "snapshot_ts").alias("current_balance"))
-    firsts = spark.read.parquet(login_path).groupBy("account_id", "device", "location").agg(
-        F.min(F.struct("login_at", "login_id")).alias("_f")).select(
-        "account_id", "device", "location", F.col("_f.login_id").alias("login_id"))
-    k = known.select("account_id", "device", norm_key("location").alias("location")).alias("k")
-    f = firsts.alias("f")
-    cond = ((F.col("f.account_id") == F.col("k.account_id")) & (F.col("f.device") == F.col("k.device"))
+def alert_outcomes(snapshots: DataFrame, logins: DataFrame, known: DataFrame, threshold: float = 500.0,
+                   delay: str = DEFAULT_DELAY) -> DataFrame:
+    """Streaming alerts, each once: 'alert' for an account's first balance below ``threshold``, and 'security' for the
+    first sign-in from a device and location that the static table ``known`` doesn't list.
+
+    Rows without an account carry no fact; they only move the watermark (a heartbeat).  The fold skips them: a
+    filter here would be pushed down to where the watermark doesn't see them."""
+    columns = ["alert_type", "account_id", "device", "location", "event_time", "login_id", "current_balance"]
+    none = F.lit(None)
+    low = (
+        snapshots.withWatermark("snapshot_ts", delay)
+        .where(F.col("account_id").isNull() | (F.col("current_balance") < F.lit(threshold).cast(MONEY)))
+        .select(F.lit("alert").alias("alert_type"), "account_id", none.cast("string").alias("device"),
+                none.cast("string").alias("location"), F.col("snapshot_ts").alias("event_time"), none.cast("long").alias("login_id"),
+                F.col("current_balance").cast(MONEY).alias("current_balance"))
+    )
+    place = ["account_id", "device", norm_key("location").alias("location")]
+    listed = known.select(*place).distinct().withColumn("_known", F.lit(True)).alias("k")
+    ins = logins.withWatermark("login_at", delay).select("login_at", "login_id", *place).alias("f")
+    same = ((F.col("f.account_id") == F.col("k.account_id")) & F.col("f.device").eqNullSafe(F.col("k.device"))
             & F.col("f.location").eqNullSafe(F.col("k.location")))
-    new = f.join(k, cond, "left_anti").select("f.account_id", "f.login_id")
-    return (
-        low.select(F.lit("alert").alias("alert_type"), "account_id", F.lit(None).cast("long").alias("login_id"),
-                   F.col("current_balance").cast(MONEY).alias("current_balance"))
-        .unionByName(new.select(F.lit("security").alias("alert_type"), "account_id", "login_id",
-                                F.lit(None).cast(MONEY).alias("current_balance")))
+    new = (
+        ins.join(listed, same, "left").where(F.col("_known").isNull())
+        .select(F.lit("security").alias("alert_type"), "f.account_id", "f.device", "f.location",
+                F.col("f.login_at").alias("event_time"), "f.login_id", none.cast(MONEY).alias("current_balance"))
     )
+    rows = low.select(columns).unionByName(new.select(columns))
+    return (rows.withColumn("_t", F.unix_micros("event_time")).groupBy("alert_type", "account_id", "device", "location")
+            .applyInPandasWithState(folds.alert_fold, folds.ALERT_OUT, folds.ALERT_STATE, "append", GroupStateTimeout.EventTimeTimeout))
+
+
+def start_alerts(snapshots: DataFrame, logins: DataFrame, known: DataFrame, path: str, checkpoint: str,
+                 threshold: float = 500.0, delay: str = DEFAULT_DELAY, trigger=None) -> StreamingQuery:
+    """Append low-balance and sign-in alerts to one table; none is repeated or taken back."""
+    return _to_files(alert_outcomes(snapshots, logins, known, threshold, delay), path, checkpoint, trigger)
 
 
 OFFER_COLUMNS = ["account_id", "debit_id", "shortfall", "offer_amount", "offer_days", "total", "status"]
@@ -191,7 +187,7 @@ def start_shortfall_offers(debit_orders: DataFrame, snapshots: DataFrame, terms:
                            checkpoint: str, trigger=None) -> StreamingQuery:
     """Re-evaluate the shortfall offer of every account touched by new debit orders or snapshots.
 
-    Both feeds run as one stream (rows carried as JSON beside their account), so
+    Both feeds run as one stream (each row beside its account, in a column of its feed), so
     their micro-batches share one sequence.  Each micro-batch lands in raw logs;
     the accounts it touches are re-evaluated from their whole logged history with
     the batch operators, and their rows in the offers table are replaced, or
@@ -199,15 +195,14 @@ def start_shortfall_offers(debit_orders: DataFrame, snapshots: DataFrame, terms:
     change nothing.
     """
     def tagged(df: DataFrame, kind: str) -> DataFrame:
-        return df.select("account_id", F.lit(kind).alias("_kind"), F.to_json(F.struct("*")).alias("_row"))
+        return df.select("account_id", *[(F.struct("*") if k == kind else F.lit(None).cast(FEEDS[k])).alias(k) for k in _OFFER_FEEDS])
 
     both = tagged(debit_orders, "debit_orders").unionByName(tagged(snapshots, "account_snapshots"))
 
     def each(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         for kind in _OFFER_FEEDS:
-            rows = batch.where(F.col("_kind") == kind).select(F.from_json("_row", FEEDS[kind]).alias("r")).select("r.*")
-            write_batch(rows, f"{root}/{kind}", batch_id)
+            write_batch(batch.where(F.col(kind).isNotNull()).select(f"{kind}.*"), f"{root}/{kind}", batch_id)
         touched = batch.select("account_id").distinct()
         debits = _logged(spark, f"{root}/debit_orders", "debit_orders").join(touched, "account_id", "left_semi")
         snaps = _logged(spark, f"{root}/account_snapshots", "account_snapshots").join(
@@ -222,11 +217,8 @@ def start_shortfall_offers(debit_orders: DataFrame, snapshots: DataFrame, terms:
 
 
 def _logged(spark: SparkSession, path: str, name: str) -> DataFrame:
-    cols = [f.name for f in FEEDS[name].fields]
-    try:
-        return spark.read.parquet(path).select(*cols)
-    except AnalysisException:
-        return spark.createDataFrame([], FEEDS[name])
+    found = read_table(spark, path)
+    return spark.createDataFrame([], FEEDS[name]) if found is None else found.select(FEEDS[name].names)
 
 
 def read_shortfall_offers(spark: SparkSession, root: str) -> DataFrame:
@@ -270,6 +262,7 @@ def usage_outcomes(attempts: DataFrame, accounts: DataFrame, terms: DataFrame,
     """Streaming usage-limit enforcement per account over a rolling window, folded on event time."""
     limits = with_terms(accounts.select("account_id", "product_id"), terms).select(
         "account_id", F.col("activations_limit").alias("lim"), F.col("usage_window_days").alias("win"))
+    limits = lookup(limits, "usage-limits")
     rows = (
         _dedupe(attempts, "attempted_at", ["attempt_id"], delay)
         .where(F.col("account_id").isNotNull())
@@ -303,8 +296,8 @@ def journey_updates(journey_events: DataFrame, delay: str = DEFAULT_DELAY) -> Da
 def start_journey_state(journey_events: DataFrame, path: str, checkpoint: str, delay: str = DEFAULT_DELAY,
                         trigger=None) -> StreamingQuery:
     """Upsert each session's state into a table keyed by session_id."""
-    return _to_keyed(journey_updates(journey_events, delay), path, checkpoint, trigger, lambda b: b)
+    return _to_keyed(journey_updates(journey_events, delay), path, checkpoint, trigger, lambda b: b, *JOURNEY_KEY)
 
 
 def read_journey_state(spark: SparkSession, path: str) -> DataFrame:
-    return read_keyed(spark, path, ["session_id"], ["seq"]).drop("seq")
+    return read_keyed(spark, path, *JOURNEY_KEY).drop("seq")

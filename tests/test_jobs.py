@@ -8,7 +8,7 @@ from bridgeledger.operators import inbox
 from bridgeledger.plans import jobs, queries
 from bridgeledger.sources.feeds import read_feed
 from bridgeledger.sources.schemas import FEEDS
-from bridgeledger.sources.sinks import write_partition
+from bridgeledger.sources.sinks import merge_new_rows, write_partition, write_table
 
 
 def test_price_requests_rerun_replaces_its_partition(spark, book_small, scratch_dir):
@@ -34,8 +34,8 @@ def test_transaction_load_merges_by_id(spark, book_small, scratch_dir):
 
 
 def test_nightly_and_daily_jobs_write_their_tables(spark, book_small, scratch_dir):
-    for name in ("activate_bridges", "daily_shortfall_offers", "settle_loans", "settle_loans_partial", "daily_accruals",
-                 "load_debit_orders", "inbox_feed"):
+    for name in ("inbox_feed", "activate_bridges", "daily_shortfall_offers", "settle_loans", "settle_loans_partial", "daily_accruals",
+                 "load_debit_orders"):
         jobs.JOBS[name](spark, book_small, scratch_dir)
     for table, report in (("loan_status", queries.settle_loans), ("decisions", queries.activate_bridges),
                           ("shortfall_offers", queries.daily_shortfall_offers), ("inbox_feed", queries.inbox_feed),
@@ -66,7 +66,43 @@ def test_messages_reach_the_inbox_feed_once(spark, book_small, scratch_dir):
     events = spark.read.schema(FEEDS["inbox_events"]).parquet(f"{scratch_dir}/inbox_events/*/*")
     facts = queries.insight_messages(spark, book_small).select("account_id", "msg_type", "amount")
     assert _rows(events.select("account_id", "msg_type", "amount")) == _rows(facts)
-    assert inbox.throttle_inbox(events).count() == facts.count()
+    outcomes = inbox.throttle_inbox(events).join(events, "event_id")
+    assert outcomes.count() == facts.count()
+    assert outcomes.where("msg_type = 'action' AND status <> 'accepted'").isEmpty()
+    assert outcomes.where("status = 'throttled'").isEmpty()
+
+
+def test_the_inbox_shows_what_the_daily_jobs_added(spark, book_small, scratch_dir):
+    for name in ("daily_shortfall_offers", "insight_messages", "inbox_feed"):
+        jobs.JOBS[name](spark, book_small, scratch_dir)
+    added = spark.read.parquet(f"{scratch_dir}/inbox_events").select("event_id", "msg_type")
+    before = inbox.throttle_inbox(read_feed(spark, book_small, "inbox_events")).where("status = 'accepted'")
+    free = before.groupBy("account_id").count().where("count < 15").count()
+    shown = spark.read.parquet(f"{scratch_dir}/inbox_feed").join(added, "event_id")
+    assert free and shown.select("account_id").distinct().count() > 0
+
+
+def test_deliveries_count_on_the_next_day_and_a_rerun_adds_none(spark, book_small, scratch_dir):
+    for day in (1, 2, 2):
+        jobs.deliver_messages(spark, book_small, scratch_dir, date(2026, 2, day))
+        if day == 1:
+            assert (_rows(spark.read.parquet(f"{scratch_dir}/shown_inbox")) == _rows(queries.deliver_messages(spark, book_small)))
+    delivered = spark.read.parquet(f"{scratch_dir}/delivered_messages")
+    assert delivered.count() == delivered.distinct().count()
+    older = inbox.held_messages(read_feed(spark, book_small, "inbox_events"), date(2026, 2, 3), delivered)
+    assert older.groupBy("account_id").count().where("count > 15").isEmpty()
+    assert delivered.where("as_of = DATE'2026-02-02'").count() > 0
+
+
+def test_a_partition_has_few_files(spark, scratch_dir):
+    table = spark.range(0, 4000, 1, 8).selectExpr("id", "id % 5 AS part")
+    write_table(table, f"{scratch_dir}/replaced", ["part"])
+    merge_new_rows(table, f"{scratch_dir}/merged", ["id"], ["part"])
+    merge_new_rows(table, f"{scratch_dir}/merged", ["id"], ["part"])
+    for name in ("replaced", "merged"):
+        found = spark.read.parquet(f"{scratch_dir}/{name}")
+        assert found.count() == 4000
+        assert found.select("part", "_metadata.file_path").distinct().count() == 5
 
 
 def test_an_empty_rerun_clears_its_partition_only(spark, scratch_dir):

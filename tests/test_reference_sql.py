@@ -66,6 +66,11 @@ CASES = [
     ("grace_policy_impact", ["product_id", "grace_days"]),
     ("loans_at_start", ["loan_id"]),
     ("offer_conversion", ["offer_date", "status"]),
+    ("deliver_messages", ["account_id", "position"]),
+    ("late_income_impact", ["product_id", "delay_days"]),
+    ("run_out_dates", ["account_id"]),
+    ("funding_forecast", ["day"]),
+    ("monthly_statements", ["account_id", "month"]),
 ]
 
 
