@@ -1,14 +1,18 @@
-"""Benchmark decontamination by common words, with latent semantic likeness.
+"""Benchmark decontamination by latent semantic search, with a check of the words.
 
-The longest common subsequence of words decides: an item is found in a passage if most of its words follow in
-order, or if fewer do, as in a paraphrase, and the passage also holds the item's answer.  Only passages that can
-pass are compared.  One that lacks at most half of an item's words has some of its rarest ones, so these are
-indexed, and a passage with fewer of them than that leaves is skipped.  No match is lost, however many items there are.
+Items and passages are weighted by TF-IDF, with frequencies counted over all documents, and projected on the leading
+singular vectors of the items' matrix.  A randomised SVD finds these: a random projection is multiplied by the matrix
+and its transpose a few times, each time as one distributed pass over the items, and the small remainder is decomposed.
 
-Each find comes with a cosine.  Items and windows of the documents are weighted by TF-IDF, with frequencies
-counted over all documents, and projected on the leading singular vectors of the items' matrix.  A randomised SVD
-finds these: a random projection is multiplied by the matrix and its transpose a few times, each time as one
-distributed pass over the items, and the small remainder is decomposed.
+In that space every passage is compared with every item of a block, as one matrix product per batch.  A passage is a
+candidate for an item if its likeness is at least a fixed part of what the item's own exact copy would reach.  So an
+item of which few dimensions are left, or that fills a small part of a passage, has a lower cut than others.  Dimensions
+grow with the items of a block.
+
+The longest common subsequence of words then decides: an item is found in a candidate if most of its words follow in
+order, or if fewer do, as in a paraphrase, and the passage also holds the item's answer.
+
+An index of each item's rarest words finds the same passages without any loss, but slower; ``exact`` chooses it.
 
 The items are sent to every task in blocks of bounded size; each block is one pass over the documents.
 """
@@ -18,17 +22,25 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
-from bridgeledger.llm.tokens import pieces
+from bridgeledger.llm.tokens import pieces, slices
 
-DIMENSIONS = 64
+#: Latent dimensions of a block: so many, and one more for every ITEMS_PER_DIMENSION items.
+DIMENSIONS, ITEMS_PER_DIMENSION = 64, 8
 #: Items of a block, at most (in expectation).
-BLOCK_ITEMS = 20_000
+BLOCK_ITEMS = 2_000
+#: Part of the likeness of an item's exact copy that makes a passage a candidate.
+MIN_LIKENESS = 0.4
+#: Bytes of text that a task compares at a time, and windows per matrix product.
+CHUNK_BYTES, PRODUCT_ROWS = 2 << 20, 4096
 #: Windows are so many steps of so many words long, and start at every step.
 STEP, STEPS = 16, 3
 #: Words of a document that are looked up at a time; bounds the memory of a task.
@@ -96,6 +108,33 @@ class RareWords:
         return found
 
 
+def like_passages(ids: np.ndarray, sizes: np.ndarray, weighted: np.ndarray, targets: np.ndarray) -> set[tuple[int, int, int]]:
+    """(text, item, start of a window) for all windows of some texts that are like an item.
+
+    ``ids`` are the words of all texts, ``sizes`` their lengths; ``targets`` are scaled so that a candidate reaches 1."""
+    steps = -(-sizes // STEP)
+    text_of = np.repeat(np.arange(len(sizes)), steps)
+    first = np.cumsum(steps) - steps
+    within = np.arange(len(ids)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    step = np.repeat(first, sizes) + within // STEP
+    known = ids < len(weighted) - 1
+    ids, step = ids[known], step[known]
+    sums = np.zeros((len(text_of) + STEPS, weighted.shape[1]), np.float32)
+    if len(step):
+        edges = np.flatnonzero(np.r_[True, step[1:] != step[:-1]])
+        sums[step[edges]] = np.add.reduceat(weighted[ids], edges)
+    windows = sums[:len(text_of)].copy()
+    text_after = np.r_[text_of, np.full(STEPS, -1)]
+    for ahead in range(1, STEPS):
+        windows += sums[ahead:len(text_of) + ahead] * (text_after[ahead:len(text_of) + ahead] == text_of)[:, None]
+    found = set()
+    for start in range(0, len(windows), PRODUCT_ROWS):
+        window, item = np.nonzero(windows[start:start + PRODUCT_ROWS] @ targets >= 1)
+        window += start
+        found.update(zip(text_of[window].tolist(), item.tolist(), ((window - first[text_of[window]]) * STEP).tolist(), strict=True))
+    return found
+
+
 class Vocabulary:
     """Words of the items with their inverse document frequencies; other words count as the rarest."""
 
@@ -106,19 +145,17 @@ class Vocabulary:
     def ids(self, words: list[bytes]) -> np.ndarray:
         other = len(self.index)
         get = self.index.get
-        return np.fromiter((get(w, other) for w in words), np.int64, len(words))
+        return np.fromiter(map(get, words, repeat(other)), np.int64, len(words))
 
 
 def frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
-    """Inverse frequency of each word over all steps of all ``texts``."""
+    """Inverse frequency of each word of all ``texts``, per step of STEP words."""
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         n, total = np.zeros(len(vocabulary.index) + 1, np.int64), 0
         for batch in batches:
             for text in batch["text"]:
                 ids = vocabulary.ids(plain_words(text))
-                steps = np.arange(len(ids)) // STEP
-                known = ids < len(vocabulary.index)
-                n += np.bincount(np.unique(steps[known] * len(n) + ids[known]) % len(n), minlength=len(n))
+                n += np.bincount(ids, minlength=len(n))
                 total += len(ids) // STEP + 1
         n[-1] = total
         yield pd.DataFrame({"word": np.flatnonzero(n), "n": n[n > 0]})
@@ -129,7 +166,7 @@ def frequencies(texts: DataFrame, vocabulary: Vocabulary) -> np.ndarray:
     n[found["word"].to_numpy(np.int64)] = found["n"]
     total = max(n[-1], 1)
     n[-1] = 0
-    return np.log((total + 1) / (n + 1)).astype(np.float32)
+    return np.log((total + 1) / (np.minimum(n, total) + 1) + 1e-3).astype(np.float32)
 
 
 def singular_vectors(items: DataFrame, vocabulary: Vocabulary, dimensions: int, rounds: int = 3) -> np.ndarray:
@@ -173,7 +210,8 @@ def telling_answer(answer: list[bytes], text: list[bytes], idf: np.ndarray) -> l
     return answer
 
 
-def search_block(docs: DataFrame, items: DataFrame, guess_answers: bool, min_share: float, min_paraphrase_share: float) -> DataFrame:
+def search_block(docs: DataFrame, items: DataFrame, guess_answers: bool, min_share: float, min_paraphrase_share: float,
+                 exact: bool) -> DataFrame:
     """(doc_id, item_id, cosine, share, answered) for one block of items."""
     spark = docs.sparkSession
     rows = items.toPandas()
@@ -181,53 +219,63 @@ def search_block(docs: DataFrame, items: DataFrame, guess_answers: bool, min_sha
     answers = [plain_words(t) for t in rows["answer"]]
     vocabulary = Vocabulary(sorted({w for words in texts for w in words}))
     vocabulary.idf = frequencies(docs, vocabulary)
-    vectors = singular_vectors(items, vocabulary, DIMENSIONS)
+    vectors = singular_vectors(items, vocabulary, DIMENSIONS + len(rows) // ITEMS_PER_DIMENSION)
     weighted = vocabulary.idf[:, None] * vectors
     ids = [vocabulary.ids(words) for words in texts]
-    latent = np.stack([weighted[i].sum(0) / max(float(np.linalg.norm(vocabulary.idf[i])), 1e-9) for i in ids])
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+    latent = np.stack([weighted[i].sum(0) for i in ids])
+    length = np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+    covered = np.array([[min(1, STEP * STEPS / len(i))] for i in ids])  # of a long item a window holds a part
+    targets = np.ascontiguousarray((latent / length ** 2 / covered / MIN_LIKENESS).T, np.float32)
+    latent /= length
     if guess_answers:
         answers = [telling_answer(a, t, vocabulary.idf[i]) for a, t, i in zip(answers, texts, ids, strict=True)]
     names = rows["item_id"].to_list()
     kinds_of = [frozenset(words) for words in texts]
-    rare = RareWords(ids, vocabulary.idf, min_paraphrase_share)
-    shared = spark.sparkContext.broadcast((vocabulary, weighted, latent, rare, texts, kinds_of, answers, names))
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        vocabulary, weighted, latent, rare, texts, kinds_of, answers, names = shared.value
-        for batch in batches:
-            found = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                words = plain_words(text)
-                ids = vocabulary.ids(words)
-                best: dict[int, tuple] = {}
-                for item, at in rare.passages(ids):
-                    wanted = texts[item]
-                    passage = words[max(0, at - len(wanted)):at + STEP * STEPS + len(wanted)]
-                    # Each word that the passage lacks is missing once or more.
-                    lacks = len(kinds_of[item]) - len(kinds_of[item].intersection(passage))
-                    if len(wanted) - lacks < min_paraphrase_share * len(wanted):
-                        continue
-                    share = common_words(wanted, passage) / len(wanted)
-                    if share < min_paraphrase_share:
-                        continue
-                    answered = bool(answers[item]) and common_words(answers[item], passage) == len(answers[item])
-                    if share >= min_share or answered:
-                        window = ids[at:at + STEP * STEPS]
-                        known = weighted[window[window < len(vocabulary.index)]].sum(0)
-                        cosine = float(known @ latent[item] / max(np.linalg.norm(vocabulary.idf[window]), 1e-9))
-                        best[item] = max(best.get(item, (0,)), (share, answered, cosine))
-                found += [(doc_id, names[item], cosine, share, answered) for item, (share, answered, cosine) in best.items()]
-            yield pd.DataFrame(found, columns=["doc_id", "item_id", "cosine", "share", "answered"]).astype(
-                {"doc_id": batch["doc_id"].dtype})
-
+    rare = RareWords(ids, vocabulary.idf, min_paraphrase_share) if exact else None
+    shared = spark.sparkContext.broadcast((vocabulary, weighted, latent, targets, rare, texts, kinds_of, answers, names))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, weighted, latent, targets, rare, texts, kinds_of, answers, names = shared.value
+        for batch in slices(batches, CHUNK_BYTES):
+            read = [plain_words(text) for text in batch["text"].to_pylist()]
+            sizes = np.fromiter(map(len, read), np.int64, len(read))
+            ids = vocabulary.ids(list(chain.from_iterable(read)))
+            starts = np.cumsum(sizes) - sizes
+            if rare:
+                places = {(doc, *p) for doc, (a, n) in enumerate(zip(starts.tolist(), sizes.tolist(), strict=True)) for p in rare.passages(ids[a:a + n])}
+            else:
+                places = like_passages(ids, sizes, weighted, targets)
+            best: dict[tuple[int, int], tuple] = {}
+            for doc, item, at in places:
+                wanted = texts[item]
+                passage = read[doc][max(0, at - len(wanted)):at + STEP * STEPS + len(wanted)]
+                # Each word that the passage lacks is missing once or more.
+                lacks = len(kinds_of[item]) - len(kinds_of[item].intersection(passage))
+                if len(wanted) - lacks < min_paraphrase_share * len(wanted):
+                    continue
+                share = common_words(wanted, passage) / len(wanted)
+                if share < min_paraphrase_share:
+                    continue
+                answered = bool(answers[item]) and common_words(answers[item], passage) == len(answers[item])
+                if share >= min_share or answered:
+                    window = ids[starts[doc] + at:starts[doc] + min(at + STEP * STEPS, sizes[doc])]
+                    known = weighted[window[window < len(vocabulary.index)]].sum(0)
+                    cosine = float(known @ latent[item] / max(np.linalg.norm(vocabulary.idf[window]), 1e-9))
+                    best[doc, item] = max(best.get((doc, item), (0,)), (share, answered, cosine))
+            docs_found = [doc for doc, _ in best]
+            yield pa.RecordBatch.from_arrays([
+                batch["doc_id"].take(pa.array(docs_found, pa.int64())), pa.array([names[i] for _, i in best], id_type),
+                pa.array([b[2] for b in best.values()], pa.float64()), pa.array([b[0] for b in best.values()], pa.float64()),
+                pa.array([b[1] for b in best.values()], pa.bool_())], ["doc_id", "item_id", "cosine", "share", "answered"])
+
+    id_type = to_arrow_type(items.schema["item_id"].dataType)
     kinds = [frame.schema[c].dataType.simpleString() for frame, c in ((docs, "doc_id"), (items, "item_id"))]
-    return docs.mapInPandas(run, f"doc_id {kinds[0]}, item_id {kinds[1]}, cosine double, share double, answered boolean")
+    return docs.mapInArrow(run, f"doc_id {kinds[0]}, item_id {kinds[1]}, cosine double, share double, answered boolean")
 
 
 def find(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
          item_text: str = "text", answer: str | None = None, min_share: float = MIN_SHARE,
-         min_paraphrase_share: float = MIN_PARAPHRASE_SHARE) -> DataFrame:
+         min_paraphrase_share: float = MIN_PARAPHRASE_SHARE, exact: bool = False) -> DataFrame:
     """Benchmark items found in ``docs``: one row (doc_id, item_id, cosine, share, answered) per pair.
 
     share is the part of the item's words that follow in the passage in order; answered whether the passage holds
@@ -246,7 +294,7 @@ def find(docs: DataFrame, benchmark: DataFrame, doc_id: str = "doc_id", text: st
     block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
     parts = [items.where(block == i) for i in range(blocks)]
     return reduce(DataFrame.unionByName, [
-        search_block(rows, part, answer is None, min_share, min_paraphrase_share) for part in parts if not part.isEmpty()])
+        search_block(rows, part, answer is None, min_share, min_paraphrase_share, exact) for part in parts if not part.isEmpty()])
 
 
 def items_id(items: DataFrame):

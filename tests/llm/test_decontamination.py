@@ -5,15 +5,19 @@ import random
 from bridgeledger.llm import latent_search
 
 
-def test_every_exact_copy_is_found_among_thousands_of_items(spark):
+def test_latent_candidates_miss_few_of_the_items_that_the_exact_index_finds(spark):
     rng = random.Random(8)
     words = ["".join(rng.choices("ka lo mi nu pe ra si to ban dor".split(), k=rng.randint(2, 5))) for _ in range(3000)]
     often = [1 / (i + 5) for i in range(len(words))]
     items = [(i, " ".join(rng.choices(words, often, k=15 if i % 2 else 38))) for i in range(3000)]
     rows = [(i, " ".join([*rng.choices(words, often, k=i % 90), text, *rng.choices(words, often, k=90)])) for i, text in items[::15]]
-    found = latent_search.find(spark.createDataFrame(rows, "doc_id long, text string").repartition(8),
-                               spark.createDataFrame(items, "item_id int, text string")).collect()
-    assert {r["doc_id"] for r in found if r["doc_id"] == r["item_id"] and r["share"] == 1} == {i for i, _ in rows}
+    found = {exact: {(r["doc_id"], r["item_id"], r["share"]) for r in latent_search.find(
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(8),
+        spark.createDataFrame(items, "item_id int, text string"), exact=exact).collect()} for exact in (False, True)}
+    copies = {(i, i, 1.0) for i, _ in items[::15]}
+    assert copies <= found[True]
+    assert len(copies & found[False]) >= 0.95 * len(copies)
+    assert found[False] <= found[True] and len(found[False]) >= 0.9 * len(found[True])
 
 
 def test_a_paraphrase_of_an_item_of_one_sentence_is_found(spark):
