@@ -87,6 +87,27 @@ def with_terms(accounts: DataFrame, terms: DataFrame) -> DataFrame:
     return accounts.join(terms, "product_id", "inner")
 
 
+def filled_requests(requests: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Requests with the defaults filled in; ``keep`` names further columns to carry along."""
+    return requests.select(
+        "request_id", "account_id", *keep,
+        F.coalesce(F.col("amount"), F.lit(DEFAULT_AMOUNT).cast(MONEY)).cast(MONEY).alias("amount"),
+        F.coalesce(F.col("days"), F.lit(DEFAULT_DAYS)).cast("int").alias("days"),
+        F.coalesce(F.col("terms_accepted"), F.lit(False)).alias("terms_accepted"),
+    )
+
+
+def request_status() -> Column:
+    """The first rule that a request joined to its account and terms breaks, or 'ok'."""
+    a, d = F.col("amount"), F.col("days")
+    return (
+        F.when((a < F.col("min_amount")) | (a > F.col("buffer_limit")), "amount_range")
+        .when(a % F.col("amount_step") != 0, "amount_step")
+        .when((d < F.col("min_days")) | (d > F.col("max_days")), "days_range")
+        .otherwise("ok")
+    )
+
+
 def validated_requests(requests: DataFrame, accounts: DataFrame, terms: DataFrame,
                        dedupe: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Requests once each, with defaults filled, their account and terms, and a status.
@@ -95,28 +116,12 @@ def validated_requests(requests: DataFrame, accounts: DataFrame, terms: DataFram
     in the order amount range, amount step, days range, else 'ok'.  ``keep`` names
     further request columns to carry along.
     """
-    req = (
-        (requests.dropDuplicates(["request_id"]) if dedupe else requests)
-        .select(
-            "request_id", "account_id", *keep,
-            F.coalesce(F.col("amount"), F.lit(DEFAULT_AMOUNT).cast(MONEY)).cast(MONEY).alias("amount"),
-            F.coalesce(F.col("days"), F.lit(DEFAULT_DAYS)).cast("int").alias("days"),
-            F.coalesce(F.col("terms_accepted"), F.lit(False)).alias("terms_accepted"),
-        )
-    )
+    req = filled_requests(requests.dropDuplicates(["request_id"]) if dedupe else requests, keep)
     acct = accounts.select(
         "account_id", "product_id", "current_balance", "inflow_date", "predicted_inflow",
         "buffer_limit", "activations_used",
     )
-    wide = req.join(with_terms(acct, terms), "account_id", "inner")
-    a, d = F.col("amount"), F.col("days")
-    status = (
-        F.when((a < F.col("min_amount")) | (a > F.col("buffer_limit")), "amount_range")
-        .when(a % F.col("amount_step") != 0, "amount_step")
-        .when((d < F.col("min_days")) | (d > F.col("max_days")), "days_range")
-        .otherwise("ok")
-    )
-    return wide.withColumn("status", status)
+    return req.join(with_terms(acct, terms), "account_id", "inner").withColumn("status", request_status())
 
 
 def validate_requests(requests: DataFrame, accounts: DataFrame, terms: DataFrame) -> DataFrame:

@@ -928,6 +928,49 @@ SELECT a.attempt_id, a.account_id, a.attempted_at,
 FROM att a LEFT JOIN replay r USING (attempt_id)
 """
 
+ORIGINATE_BRIDGES = f"""
+WITH req AS (
+  SELECT request_id, account_id, requested_at, CAST(requested_at AS DATE) AS day,
+         CAST(coalesce(amount, 1250) AS DECIMAL(18,2)) AS amount, CAST(coalesce(days, 7) AS INTEGER) AS days,
+         coalesce(terms_accepted, false) AS terms_accepted
+  FROM loan_requests QUALIFY row_number() OVER (PARTITION BY request_id) = 1
+),
+seen AS (
+  SELECT r.*, a.product_id, a.inflow_date, a.buffer_limit
+  FROM req r ASOF LEFT JOIN account_snapshots a ON a.account_id = r.account_id AND a.snapshot_ts <= r.requested_at
+),
+checked AS (
+  SELECT *, CASE WHEN activations_limit IS NULL THEN 'no_account'
+                 WHEN amount < min_amount OR amount > buffer_limit THEN 'amount_range'
+                 WHEN amount % amount_step <> 0 THEN 'amount_step'
+                 WHEN days < min_days OR days > max_days THEN 'days_range'
+                 WHEN NOT terms_accepted THEN 'no_consent' END AS reason
+  FROM seen LEFT JOIN product_terms USING (product_id)
+),
+cand AS (
+  SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY requested_at, request_id) AS k
+  FROM checked WHERE reason IS NULL
+),
+replay AS (
+  WITH RECURSIVE r(account_id, k, granted, request_id, outcome) AS (
+    SELECT DISTINCT account_id, 0, CAST([] AS DATE[]), CAST(NULL AS BIGINT), CAST(NULL AS VARCHAR) FROM cand
+    UNION ALL
+    SELECT r.account_id, r.k + 1, CASE WHEN ok THEN list_append(r.granted, c.day) ELSE r.granted END,
+           c.request_id, CASE WHEN ok THEN 'granted' ELSE 'usage_limit' END
+    FROM r JOIN cand c ON c.account_id = r.account_id AND c.k = r.k + 1,
+    LATERAL (SELECT len(list_filter(r.granted, lambda d: date_diff('day', d, c.day) < c.usage_window_days))
+                    < c.activations_limit AS ok) o
+  )
+  SELECT request_id, outcome FROM r WHERE k > 0
+),
+priced AS (SELECT *, {quote_sql('amount', 'days', 'day')} FROM cand)
+SELECT c.request_id, c.account_id, c.day, c.amount, c.days, coalesce(c.reason, r.outcome) AS outcome,
+       CASE WHEN r.outcome = 'granted' THEN p.inflow_date END AS inflow_date,
+       CASE WHEN r.outcome = 'granted' AND p.inflow_date IS NOT NULL THEN p.scenario END AS scenario,
+       CASE WHEN r.outcome = 'granted' AND p.inflow_date IS NOT NULL THEN p.total END AS total
+FROM checked c LEFT JOIN replay r USING (request_id) LEFT JOIN priced p USING (request_id)
+"""
+
 # --- lending review --------------------------------------------------------------
 
 ACCOUNT_HISTORY = f"""

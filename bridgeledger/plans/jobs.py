@@ -18,9 +18,9 @@ from datetime import date, timedelta
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
-from bridgeledger.functions.dates import month_start
+from bridgeledger.functions.dates import as_date, month_start, utc_date
 from bridgeledger.operators import accounts as acc
-from bridgeledger.operators import activation, cashflow, inbox, part_payments, requests, settlement
+from bridgeledger.operators import activation, cashflow, inbox, origination, part_payments, requests, settlement
 from bridgeledger.plans import queries
 from bridgeledger.plans.book import DEFAULT_AS_OF, Book
 from bridgeledger.sources.sinks import merge_new_rows, read_table, write_partition, write_table
@@ -151,6 +151,20 @@ def monthly_statements(spark: SparkSession, folder: str, out: str, as_of: date =
     write_partition(statements, f"{out}/monthly_statements", "month", month)
 
 
+def originate_bridges(spark: SparkSession, folder: str, out: str, as_of: date = DEFAULT_AS_OF) -> None:
+    """Store the bridges granted on the requests up to the date, and the refused requests with their reason.
+
+    An outcome depends on earlier requests only, but one that arrives late may change those after it, so both
+    tables are written anew; a rerun on the same feeds leaves them as they were."""
+    b = Book(spark, folder, as_of)
+    asked = b.requests.where(utc_date("requested_at") <= as_date(as_of))
+    judged = origination.judged_requests(asked, b.feed("account_snapshots"), b.terms).cache()
+    write_table(origination.new_bridges(judged), f"{out}/new_bridges")
+    write_table(judged.where("outcome <> 'granted'").select("request_id", "account_id", "requested_at", "amount", "days",
+                                                            "outcome"), f"{out}/refused_requests")
+    judged.unpersist()
+
+
 JOBS = {
     "load_transactions": load_transactions,
     "load_accounts": load_accounts,
@@ -166,6 +180,7 @@ JOBS = {
     "deliver_messages": deliver_messages,
     "funding_forecast": funding_forecast,
     "monthly_statements": monthly_statements,
+    "originate_bridges": originate_bridges,
 }
 
 

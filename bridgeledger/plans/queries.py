@@ -12,8 +12,8 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from bridgeledger.operators import (
-    accounts, activation, cashflow, inbox, insights, journey, lending, models, outlook, part_payments, pricing, requests,
-    servicing, settlement,
+    accounts, activation, cashflow, inbox, insights, journey, lending, models, origination, outlook, part_payments, pricing,
+    requests, servicing, settlement,
 )
 from bridgeledger.plans.book import DEFAULT_AS_OF, Book
 
@@ -446,3 +446,10 @@ def monthly_statements(spark: SparkSession, folder: str, as_of: date = DEFAULT_A
     b = Book(spark, folder, as_of)
     return outlook.monthly_statements(
         b.transactions, settlement.settled_loans(b.loans, b.income_rows, b.terms, b.as_of), b.feed("account_snapshots"), b.as_of)
+
+
+def originate_bridges(spark: SparkSession, folder: str) -> DataFrame:
+    """Every loan request judged in its turn, on the account as it was and the bridges granted before."""
+    b = Book(spark, folder)
+    return origination.originate_bridges(
+        origination.judged_requests(b.requests, b.feed("account_snapshots"), b.terms))

@@ -94,6 +94,18 @@ def test_deliveries_count_on_the_next_day_and_a_rerun_adds_none(spark, book_smal
     assert delivered.where("as_of = DATE'2026-02-02'").count() > 0
 
 
+def test_originated_bridges_and_refusals_cover_every_request(spark, book_small, scratch_dir):
+    stored = []
+    for _ in range(2):
+        jobs.originate_bridges(spark, book_small, scratch_dir)
+        stored.append([_rows(spark.read.parquet(f"{scratch_dir}/{name}")) for name in ("new_bridges", "refused_requests")])
+    assert stored[0] == stored[1] and all(stored[0])
+    bridges = spark.read.parquet(f"{scratch_dir}/new_bridges")
+    assert set(bridges.columns) == set(FEEDS["bridging_loans"].names)
+    expected = queries.originate_bridges(spark, book_small)
+    assert len(stored[0][0]) + len(stored[0][1]) == expected.count()
+
+
 def test_a_partition_has_few_files(spark, scratch_dir):
     table = spark.range(0, 4000, 1, 8).selectExpr("id", "id % 5 AS part")
     write_table(table, f"{scratch_dir}/replaced", ["part"])

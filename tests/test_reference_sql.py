@@ -71,6 +71,7 @@ CASES = [
     ("run_out_dates", ["account_id"]),
     ("funding_forecast", ["day"]),
     ("monthly_statements", ["account_id", "month"]),
+    ("originate_bridges", ["request_id"]),
 ]
 
 
