@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from bridgeledger.functions.dates import day_index, month_start, utc_date
+from bridgeledger.functions.dates import as_date, day_index, month_start, utc_date
 from bridgeledger.functions.text import norm_key
 from bridgeledger.operators import accounts as acc
 from bridgeledger.operators import cashflow
@@ -28,7 +28,6 @@ from bridgeledger.operators.inbox import DEFAULT_START
 from bridgeledger.operators.pricing import DEFAULT_AMOUNT, DEFAULT_DAYS, with_terms
 from bridgeledger.operators.requests import price_requests
 from bridgeledger.sources.schemas import FEEDS, MONEY
-from bridgeledger.sources.sinks import read_table
 from bridgeledger.streaming import folds
 from bridgeledger.streaming.tables import COMPACT_EVERY, DELETED, compact, lookup, read_keyed, write_batch
 
@@ -59,12 +58,16 @@ def _to_files(df: DataFrame, path: str, checkpoint: str, trigger, partition_by=N
     return _start(w.outputMode("append"), trigger)
 
 
+def _write_keyed(rows: DataFrame, path: str, batch_id: int, key: list[str], order: list[str]) -> None:
+    write_batch(rows, path, batch_id)
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        compact(rows.sparkSession, path, batch_id, key, order)
+
+
 def _to_keyed(df: DataFrame, path: str, checkpoint: str, trigger, transform, key: list[str],
               order: list[str]) -> StreamingQuery:
     def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(transform(batch), path, batch_id)
-        if (batch_id + 1) % COMPACT_EVERY == 0:
-            compact(batch.sparkSession, path, batch_id, key, order)
+        _write_keyed(transform(batch), path, batch_id, key, order)
     w = df.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     return _start(w, trigger)
 
@@ -180,50 +183,49 @@ def start_alerts(snapshots: DataFrame, logins: DataFrame, known: DataFrame, path
 
 
 OFFER_COLUMNS = ["account_id", "debit_id", "shortfall", "offer_amount", "offer_days", "total", "status"]
-_OFFER_FEEDS = ("debit_orders", "account_snapshots")
+OFFER_KEY = ["account_id"], []
+#: What a shortfall offer depends on: fields of the account's newest snapshot and of its open debits.
+_OFFER_ACCOUNT = ["product_id", "current_balance", "inflow_date", "predicted_inflow", "buffer_limit", "activations_used"]
+_OFFER_DEBIT = ["debit_id", "recipient", "amount", "due_date"]
+
+
+def offer_facts(debit_orders: DataFrame, snapshots: DataFrame, as_of) -> DataFrame:
+    """(account_id, account, debits): what is known of an account after each micro-batch that brings news of it.
+
+    State holds one snapshot and the open debits due from ``as_of`` per account, with only the fields that offers need.
+    Repeated deliveries are copies, so the set of debits has each once."""
+    due = acc.scheduled_debits(debit_orders.withColumn("status", norm_key("status"))).where(F.col("due_date") >= as_date(as_of))
+    debits = due.select("account_id", F.struct(*_OFFER_DEBIT).alias("debit"))
+    states = snapshots.select("account_id", "snapshot_ts", F.struct(*_OFFER_ACCOUNT).alias("account"))
+    return debits.unionByName(states, allowMissingColumns=True).groupBy("account_id").agg(
+        F.max_by("account", "snapshot_ts").alias("account"), F.collect_set("debit").alias("debits"))
 
 
 def start_shortfall_offers(debit_orders: DataFrame, snapshots: DataFrame, terms: DataFrame, as_of, root: str,
                            checkpoint: str, trigger=None) -> StreamingQuery:
     """Re-evaluate the shortfall offer of every account touched by new debit orders or snapshots.
 
-    Both feeds run as one stream (each row beside its account, in a column of its feed), so
-    their micro-batches share one sequence.  Each micro-batch lands in raw logs;
-    the accounts it touches are re-evaluated from their whole logged history with
-    the batch operators, and their rows in the offers table are replaced, or
-    marked deleted when the shortfall is gone.  Repeated deliveries are copies and
-    change nothing.
+    What offers depend on is kept per account in the stream's state, so a trigger works on the accounts that it
+    touches and reads no history.  Their rows in the offers table are replaced, or marked deleted when the
+    shortfall is gone.  Repeated deliveries are copies and change nothing.
     """
-    def tagged(df: DataFrame, kind: str) -> DataFrame:
-        return df.select("account_id", *[(F.struct("*") if k == kind else F.lit(None).cast(FEEDS[k])).alias(k) for k in _OFFER_FEEDS])
-
-    both = tagged(debit_orders, "debit_orders").unionByName(tagged(snapshots, "account_snapshots"))
-
     def each(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        for kind in _OFFER_FEEDS:
-            write_batch(batch.where(F.col(kind).isNotNull()).select(f"{kind}.*"), f"{root}/{kind}", batch_id)
-        touched = batch.select("account_id").distinct()
-        debits = _logged(spark, f"{root}/debit_orders", "debit_orders").join(touched, "account_id", "left_semi")
-        snaps = _logged(spark, f"{root}/account_snapshots", "account_snapshots").join(
-            touched, "account_id", "left_semi")
-        due = acc.scheduled_debits(acc.clean_debit_orders(debits))
-        offers = cashflow.shortfall_offers(due, acc.current_accounts(snaps), terms, as_of).select(*OFFER_COLUMNS)
-        marks = touched.join(offers, "account_id", "left").withColumn(DELETED, F.col("status").isNull())
-        write_batch(marks, f"{root}/offers", batch_id)
-
-    w = both.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
+        known = batch.persist()  # read several times; the state is updated once
+        accounts = known.where(F.col("account").isNotNull()).select("account_id", "account.*")
+        debits = known.select("account_id", F.inline("debits"))
+        offers = cashflow.shortfall_offers(debits, accounts, terms, as_of).select(*OFFER_COLUMNS)
+        marks = known.select("account_id").join(offers, "account_id", "left").withColumn(DELETED, F.col("status").isNull())
+        _write_keyed(marks, f"{root}/offers", batch_id, *OFFER_KEY)
+        known.unpersist()
+
+    w = (offer_facts(debit_orders, snapshots, as_of).writeStream.outputMode("update").foreachBatch(each)
+         .option("checkpointLocation", checkpoint))
     return _start(w, trigger)
 
 
-def _logged(spark: SparkSession, path: str, name: str) -> DataFrame:
-    found = read_table(spark, path)
-    return spark.createDataFrame([], FEEDS[name]) if found is None else found.select(FEEDS[name].names)
-
-
 def read_shortfall_offers(spark: SparkSession, root: str) -> DataFrame:
     """Current offers: per account the latest evaluation, minus accounts whose shortfall is gone."""
-    return read_keyed(spark, f"{root}/offers", ["account_id"]).select(*OFFER_COLUMNS)
+    return read_keyed(spark, f"{root}/offers", *OFFER_KEY).select(*OFFER_COLUMNS)
 
 
 # --- event-time folds ------------------------------------------------------------------
