@@ -29,6 +29,8 @@ STEM = 6
 STEPS = 150
 #: Missing a toxic document costs so many false alarms.
 TOXIC_COST = 3
+#: Sentences less likely toxic than this count as clean beside a worse one; thousands of them would add up to an alarm.
+FAINT = 0.05
 ENDS = b".!?\n\r"
 #: Lower-cases A-Z, ends a sentence at its marks and turns other ASCII punctuation into spaces.
 PLAIN = bytes(10 if i in ENDS else i + 32 if 65 <= i <= 90 else i if i >= 128 or 97 <= i <= 122 or 48 <= i <= 57 or i == 39
@@ -76,6 +78,12 @@ def fit_weights(texts: list[bytes], toxic: np.ndarray) -> dict[bytes, float]:
     return dict(zip(words, weight.tolist(), strict=True)) | {b"": float(bias)}
 
 
+def noisy_or(p: np.ndarray) -> float:
+    """Probability that any sentence is toxic: of the worst one and all that aren't faint."""
+    telling = np.minimum(p[p >= min(FAINT, p.max())], 1 - 1e-12)
+    return float(-np.expm1(np.log1p(-telling).sum()))
+
+
 class Weights(dict):
     """Weight of any word with its stem, kept once it has been looked up."""
 
@@ -119,8 +127,8 @@ def score(docs: DataFrame, labels: DataFrame, learn: Column, doc_id: str = "doc_
     """Toxicity of every row of ``docs``: doc_id, held_out, score, predicted, worst_sentence, worst_score.
 
     ``labels`` has the id and 0 or 1 of some documents; only those whose row in ``docs`` has ``learn`` are
-    learned from, and held_out is its opposite.  score is the noisy-or of all sentences, 0 for a text without
-    words.  predicted is 1 from 0.5 on.  worst_sentence is the position (from 0) of the sentence with the
+    learned from, and held_out is its opposite.  score is the noisy-or of the sentences (see ``noisy_or``), 0 for a text
+    without words.  predicted is 1 from 0.5 on.  worst_sentence is the position (from 0) of the sentence with the
     highest score, null without sentences.  Without any usable label every score is 0."""
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"),
                        F.col(text).cast("binary").alias("text"))
@@ -140,7 +148,7 @@ def score(docs: DataFrame, labels: DataFrame, learn: Column, doc_id: str = "doc_
                     continue
                 p = 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
                 worst = int(p.argmax())
-                out.append((float(-np.expm1(np.log1p(-np.minimum(p, 1 - 1e-12)).sum())), worst, float(p[worst])))
+                out.append((noisy_or(p), worst, float(p[worst])))
             score = np.array([x[0] for x in out])
             yield pd.DataFrame({"doc_id": batch["doc_id"], "held_out": batch["held_out"], "score": score,
                                 "predicted": (score >= 0.5).astype(np.int32), "worst_sentence": pd.array([x[1] for x in out], "Int32"),
